@@ -93,3 +93,140 @@ def owner_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
     return R.unresolved_references(_cat(spark, root))
+
+
+# ---------------------------------------------------------------- landed responses
+
+from pyspark.sql import functions as F
+
+from tunefold.functions.text import clean_text as _clean
+from tunefold.operators import curate as C
+from tunefold.operators import extract as X
+from tunefold.operators import normalise as N
+from tunefold.operators import responses as RS
+from tunefold.plans import catalogue as K
+from tunefold.sources.tables import read_table
+
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return RS.latest_responses(read_table(spark, root, "api_responses"))
+
+
+def latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    return _latest(spark, root)
+
+
+def crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    return RS.crawl_health(read_table(spark, root, "api_responses"))
+
+
+def flatten_pages(spark: SparkSession, root: str) -> DataFrame:
+    return RS.as_text_items(RS.page_items(_latest(spark, root)))
+
+
+def flatten_batches(spark: SparkSession, root: str) -> DataFrame:
+    return RS.as_text_items(RS.batch_items(_latest(spark, root)))
+
+
+def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    pl = _cat(spark, root).playlists
+    return pl.select("id", _clean("name").alias("name"), _clean("description").alias("description"))
+
+
+def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_playlists(_latest(spark, root))
+
+
+def extract_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_playlist_tracks(_latest(spark, root))
+
+
+def extract_album_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_album_tracks(_latest(spark, root))
+
+
+def extract_albums(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_albums(_latest(spark, root))
+
+
+def extract_artists(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_artists(_latest(spark, root))
+
+
+def rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    return X.rejected_records(_latest(spark, root))
+
+
+def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
+    return X.owned_playlist_ids(_latest(spark, root))
+
+
+def select_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return C.select_playlists(_latest(spark, root))
+
+
+def drop_empty_playlists(spark: SparkSession, root: str) -> DataFrame:
+    latest = _latest(spark, root)
+    playlists = X.extract_playlists(latest)
+    selected = C.select_playlists(latest, playlists=playlists)
+    return C.drop_empty_playlists(selected, playlists, X.extract_playlist_tracks(latest))
+
+
+def dedup_entities(spark: SparkSession, root: str) -> DataFrame:
+    held = _cat(spark, root).artists
+    return C.dedup_entities(held, X.extract_artists(_latest(spark, root)), ("id", "name", "popularity", "followers"))
+
+
+def merge_tracks(spark: SparkSession, root: str) -> DataFrame:
+    latest = _latest(spark, root)
+    return C.merge_tracks(X.extract_playlist_tracks(latest), X.extract_album_tracks(latest))
+
+
+def _pending(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return C.pending_ids(cat.tracks, cat.albums, cat.track_artists, cat.album_artists, cat.artists)
+
+
+def pending_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _pending(spark, root)
+
+
+def batch_ids(spark: SparkSession, root: str) -> DataFrame:
+    return C.batch_ids(_pending(spark, root))
+
+
+def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    return C.genre_dictionary(_latest(spark, root))
+
+
+def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).entities()
+
+
+def entity_tables(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["track"]
+
+
+def owner_table(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["owner"]
+
+
+def playlist_membership(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["playlist_tracks"]
+
+
+def album_artist_links(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["album_artists"]
+
+
+def track_artist_links(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["track_artists"]
+
+
+def artist_genre_links(spark: SparkSession, root: str) -> DataFrame:
+    return K.build_catalogue(_latest(spark, root)).tables()["artist_genres"]
+
+
+def album_tracks(spark: SparkSession, root: str) -> DataFrame:
+    tracks = _cat(spark, root).tracks
+    return tracks.select(F.col("album_id").alias("id"), F.col("id").alias("track_id"))

@@ -230,3 +230,103 @@ def artist_genre_links(spark: SparkSession, root: str) -> DataFrame:
 def album_tracks(spark: SparkSession, root: str) -> DataFrame:
     tracks = _cat(spark, root).tracks
     return tracks.select(F.col("album_id").alias("id"), F.col("id").alias("track_id"))
+
+
+# ---------------------------------------------------------------- accounts
+
+from tunefold.operators import accounts as AC
+from tunefold.operators import sketches as SK
+from tunefold.plans import reports as _R
+from tunefold.plans import storage as ST
+from tunefold.session import fresh_dir
+
+
+def _roster(spark: SparkSession, root: str) -> DataFrame:
+    return AC.account_roster(_cat(spark, root).owners)
+
+
+def _account_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _cat(spark, root).account_requests
+
+
+def _write_then_read(df: DataFrame, label: str) -> DataFrame:
+    """Write a new table to a fresh folder, then serve it from there (the old one is never overwritten)."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def account_roster(spark: SparkSession, root: str) -> DataFrame:
+    return _write_then_read(_roster(spark, root), "accounts")
+
+
+def account_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return AC.account_lookup(_account_requests(spark, root), _roster(spark, root))
+
+
+def account_insert(spark: SparkSession, root: str) -> DataFrame:
+    return _write_then_read(AC.account_insert(_account_requests(spark, root), _roster(spark, root)), "accounts")
+
+
+def account_update(spark: SparkSession, root: str) -> DataFrame:
+    return _write_then_read(AC.account_update(_account_requests(spark, root), _roster(spark, root)), "accounts")
+
+
+def account_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return _write_then_read(AC.account_maintenance(_account_requests(spark, root), _roster(spark, root)),
+                            "accounts")
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_archive_stats(spark: SparkSession, root: str) -> DataFrame:
+    # repeated rows cannot change a distinct count, so the tables are read as stored
+    return SK.approx_archive_stats(read_table(spark, root, "playlist_tracks"),
+                                   read_table(spark, root, "track_artists"))
+
+
+def approx_top_genres(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return _R.genre_occurrences(cat, None).orderBy(
+        F.desc("occurrences"), F.asc_nulls_last("genre_name")).limit(_R.DEFAULT_K)
+
+
+# ---------------------------------------------------------------- archive and warehouse
+
+def write_archive(spark: SparkSession, root: str) -> DataFrame:
+    return ST.write_archive(ST.archive_tables(_cat(spark, root)), fresh_dir(spark, "archive"))
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    return ST.track_round_trip(_cat(spark, root).tracks, fresh_dir(spark, "archive"))
+
+
+def _database() -> str:
+    import uuid
+    return f"music_{uuid.uuid4().hex[:10]}"
+
+
+def columnar_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ST.columnar_tables(spark, ST.archive_tables(_cat(spark, root)), _database(),
+                              fresh_dir(spark, "warehouse"))
+
+
+def partitioned_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return ST.partitioned_playlists(spark, _cat(spark, root).playlists, _database(), fresh_dir(spark, "warehouse"))
+
+
+def bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return ST.bucketed_join(spark, cat.tracks, cat.playlist_tracks, _database(), fresh_dir(spark, "warehouse"))
+
+
+def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    from tunefold.sources import warehouse as W
+    return W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), _database(),
+                              fresh_dir(spark, "warehouse"))
+
+
+def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
+    latest = _latest(spark, root)
+    merged = C.merge_tracks(X.extract_playlist_tracks(latest), X.extract_album_tracks(latest))
+    return _write_then_read(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")

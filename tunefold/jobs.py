@@ -162,13 +162,14 @@ def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_playlists(spark: SparkSession, root: str) -> DataFrame:
-    return C.select_playlists(_latest(spark, root))
+    latest = _latest(spark, root)
+    return C.select_playlists(X.owned_playlist_ids(latest), X.extract_playlists(latest))
 
 
 def drop_empty_playlists(spark: SparkSession, root: str) -> DataFrame:
     latest = _latest(spark, root)
     playlists = X.extract_playlists(latest)
-    selected = C.select_playlists(latest, playlists=playlists)
+    selected = C.select_playlists(X.owned_playlist_ids(latest), playlists)
     return C.drop_empty_playlists(selected, playlists, X.extract_playlist_tracks(latest))
 
 
@@ -330,3 +331,53 @@ def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
     latest = _latest(spark, root)
     merged = C.merge_tracks(X.extract_playlist_tracks(latest), X.extract_album_tracks(latest))
     return _write_then_read(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
+
+
+# ---------------------------------------------------------------- collection
+
+from tunefold.plans import collection as CO
+
+
+def _responses_path(root: str) -> str:
+    return f"{root.rstrip('/')}/api_responses.parquet"
+
+
+def collect_archive(spark: SparkSession, root: str) -> DataFrame:
+    archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
+    return CO.archive_row_counts(spark, archive)
+
+
+def _resume_dir(spark: SparkSession, root: str) -> str:
+    """A work folder fixed by the input and the parameters, so a restart finds its progress."""
+    import hashlib
+    from tunefold.session import shared_root
+    key = hashlib.md5(f"{_responses_path(root)}|{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|"
+                      f"{C.DEFAULT_MAX_SIZE}|{CO.FORMAT_VERSION}".encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/collect-resumable-{key}"
+
+
+def resume_collection(spark: SparkSession, root: str) -> DataFrame:
+    archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), _resume_dir(spark, root))
+    return CO.archive_row_counts(spark, archive)
+
+
+def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
+    archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
+    return CO.read_manifest(spark, archive)
+
+
+# ---------------------------------------------------------------- continuous jobs
+
+from tunefold.streaming import jobs as SJ
+
+
+def stream_crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    return SJ.stream_crawl_health(spark, _responses_path(root), fresh_dir(spark, "stream"))
+
+
+def stream_rejections(spark: SparkSession, root: str) -> DataFrame:
+    return SJ.stream_rejections(spark, _responses_path(root), fresh_dir(spark, "stream"))
+
+
+def stream_track_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return SJ.stream_track_catalogue(spark, _responses_path(root), fresh_dir(spark, "stream"))

@@ -47,15 +47,21 @@ def dense_index(df: DataFrame, order_col: str, partitions: int | None = None) ->
 
 # ---------------------------------------------------------------- playlist selection
 
-def select_playlists(latest: DataFrame, n: int = DEFAULT_PER_USER, min_size: int = DEFAULT_MIN_SIZE,
-                     max_size: int = DEFAULT_MAX_SIZE, users: DataFrame | None = None,
-                     playlists: DataFrame | None = None) -> DataFrame:
-    """Per user, the first n owned playlists in listing order whose declared size is in bounds."""
-    owned = X.owned_playlist_ids(latest, min_size)
+def select_playlists(owned: DataFrame, playlists: DataFrame, n: int = DEFAULT_PER_USER,
+                     min_size: int = DEFAULT_MIN_SIZE, max_size: int = DEFAULT_MAX_SIZE,
+                     users: DataFrame | None = None) -> DataFrame:
+    """Per user, the first n owned playlists in listing order whose declared size is in bounds.
+
+    ``owned`` is ``owned_playlist_ids`` output; ``playlists`` the extracted
+    playlist records.  A candidate without a record neither qualifies nor takes
+    a slot; a playlist listed twice for one user keeps its first position.
+    The per-user limit is planned as a window group limit, so a user with a
+    huge listing contributes only n rows per map task to the shuffle.
+    """
     if users is not None:
         owned = owned.join(users.select(F.col("user_id")).distinct(), "user_id", "left_semi")
-    pl = playlists if playlists is not None else X.extract_playlists(latest)
-    sized = pl.filter(F.col("total_tracks").between(min_size, max_size)).select(F.col("id").alias("playlist_id"))
+    sized = (playlists.filter(F.col("total_tracks").between(min_size, max_size))
+             .select(F.col("id").alias("playlist_id")))
     firsts = (owned.join(sized, "playlist_id", "left_semi")
               .groupBy("user_id", "playlist_id").agg(F.min(F.struct("page_no", "pos")).alias("at")))
     w = Window.partitionBy("user_id").orderBy("at")

@@ -65,29 +65,62 @@ class CollectedCatalogue:
         }
 
 
-def build_catalogue(latest: DataFrame, per_user: int = C.DEFAULT_PER_USER,
-                    min_size: int = C.DEFAULT_MIN_SIZE, max_size: int = C.DEFAULT_MAX_SIZE) -> CollectedCatalogue:
-    playlists_all = X.extract_playlists(latest)
-    selected = C.select_playlists(latest, per_user, min_size, max_size, playlists=playlists_all)
-    ptracks_all = X.extract_playlist_tracks(latest)
-    kept = C.drop_empty_playlists(selected, playlists_all, ptracks_all)
-    ptracks = ptracks_all.join(kept.select(F.col("id").alias("playlist_id")), "playlist_id", "left_semi")
+@dataclass
+class ExtractedRecords:
+    """Every typed record of the landed responses, before selection."""
+
+    owned: DataFrame            # owned_playlist_ids
+    playlists: DataFrame        # extract_playlists
+    playlist_tracks: DataFrame  # extract_playlist_tracks
+    albums: DataFrame           # extract_albums
+    album_tracks: DataFrame     # extract_album_tracks
+    artists: DataFrame          # extract_artists
+    seeds: DataFrame            # cleaned genre seed names
+
+    NAMES = ("owned", "playlists", "playlist_tracks", "albums", "album_tracks", "artists", "seeds")
+
+    def frames(self) -> dict[str, DataFrame]:
+        return {n: getattr(self, n) for n in self.NAMES}
+
+
+def extract_records(latest: DataFrame, min_size: int = C.DEFAULT_MIN_SIZE) -> ExtractedRecords:
+    return ExtractedRecords(
+        owned=X.owned_playlist_ids(latest, min_size),
+        playlists=X.extract_playlists(latest),
+        playlist_tracks=X.extract_playlist_tracks(latest),
+        albums=X.extract_albums(latest),
+        album_tracks=X.extract_album_tracks(latest),
+        artists=X.extract_artists(latest),
+        seeds=C.seed_genres(latest),
+    )
+
+
+def build_catalogue_from(rec: ExtractedRecords, per_user: int = C.DEFAULT_PER_USER,
+                         min_size: int = C.DEFAULT_MIN_SIZE,
+                         max_size: int = C.DEFAULT_MAX_SIZE) -> CollectedCatalogue:
+    selected = C.select_playlists(rec.owned, rec.playlists, per_user, min_size, max_size)
+    kept = C.drop_empty_playlists(selected, rec.playlists, rec.playlist_tracks)
+    ptracks = rec.playlist_tracks.join(kept.select(F.col("id").alias("playlist_id")), "playlist_id", "left_semi")
 
     album_ids = ptracks.select(F.col("album_id").alias("id")).filter(F.col("id") != "").distinct()
-    album_recs = C.first_per_key(X.extract_albums(latest), "id", [F.col("page_no"), F.col("pos")],
+    album_recs = C.first_per_key(rec.albums, "id", [F.col("page_no"), F.col("pos")],
                                  ["id", "name", "tracks", "popularity", "artist_ids"])
     albums = album_recs.join(album_ids, "id", "left_semi")
-    atracks = X.extract_album_tracks(latest).join(album_ids.select(F.col("id").alias("album_id")),
-                                                  "album_id", "left_semi")
+    atracks = rec.album_tracks.join(album_ids.select(F.col("id").alias("album_id")), "album_id", "left_semi")
     tracks = C.merge_tracks(ptracks, atracks)
 
     artist_ids = ptracks.select(F.explode("artist_ids").alias("id")).distinct()
-    artist_recs = C.first_per_key(X.extract_artists(latest), "id", [F.col("page_no"), F.col("pos")],
+    artist_recs = C.first_per_key(rec.artists, "id", [F.col("page_no"), F.col("pos")],
                                   ["id", "name", "popularity", "followers", "genres"])
     artists = artist_recs.join(artist_ids, "id", "left_semi")
 
-    seeds = C.seed_genres(latest)
-    if seeds.isEmpty():
+    if rec.seeds.isEmpty():
         raise C.EmptySeedList("the genre seed list is empty or missing")
-    genres = C.number_genres(seeds.unionByName(artists.select(F.explode("genres").alias("name"))))
+    genres = C.number_genres(rec.seeds.unionByName(artists.select(F.explode("genres").alias("name"))))
     return CollectedCatalogue(kept, ptracks, albums, atracks, tracks, artists, genres)
+
+
+def build_catalogue(latest: DataFrame, per_user: int = C.DEFAULT_PER_USER,
+                    min_size: int = C.DEFAULT_MIN_SIZE, max_size: int = C.DEFAULT_MAX_SIZE) -> CollectedCatalogue:
+    """Expand from the crawled users of the landed responses to the full catalogue."""
+    return build_catalogue_from(extract_records(latest, min_size), per_user, min_size, max_size)

@@ -112,6 +112,10 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return RS.latest_responses(read_table(spark, root, "api_responses"))
 
 
+def _items(spark: SparkSession, root: str) -> DataFrame:
+    return RS.all_items(_latest(spark, root))
+
+
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root)
 
@@ -121,11 +125,11 @@ def crawl_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_pages(spark: SparkSession, root: str) -> DataFrame:
-    return RS.as_text_items(RS.page_items(_latest(spark, root)))
+    return RS.as_text_items(RS.page_items(_items(spark, root)))
 
 
 def flatten_batches(spark: SparkSession, root: str) -> DataFrame:
-    return RS.as_text_items(RS.batch_items(_latest(spark, root)))
+    return RS.as_text_items(RS.batch_items(_items(spark, root)))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
@@ -134,23 +138,23 @@ def clean_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
-    return X.extract_playlists(_latest(spark, root))
+    return X.extract_playlists(_items(spark, root))
 
 
 def extract_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return X.extract_playlist_tracks(_latest(spark, root))
+    return X.extract_playlist_tracks(_items(spark, root))
 
 
 def extract_album_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return X.extract_album_tracks(_latest(spark, root))
+    return X.extract_album_tracks(_items(spark, root))
 
 
 def extract_albums(spark: SparkSession, root: str) -> DataFrame:
-    return X.extract_albums(_latest(spark, root))
+    return X.extract_albums(_items(spark, root))
 
 
 def extract_artists(spark: SparkSession, root: str) -> DataFrame:
-    return X.extract_artists(_latest(spark, root))
+    return X.extract_artists(_items(spark, root))
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
@@ -158,29 +162,29 @@ def rejected_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
-    return X.owned_playlist_ids(_latest(spark, root))
+    return X.owned_playlist_ids(_items(spark, root))
 
 
 def select_playlists(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    return C.select_playlists(X.owned_playlist_ids(latest), X.extract_playlists(latest))
+    items = _items(spark, root)
+    return C.select_playlists(X.owned_playlist_ids(items), X.extract_playlists(items))
 
 
 def drop_empty_playlists(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    playlists = X.extract_playlists(latest)
-    selected = C.select_playlists(X.owned_playlist_ids(latest), playlists)
-    return C.drop_empty_playlists(selected, playlists, X.extract_playlist_tracks(latest))
+    items = _items(spark, root)
+    playlists = X.extract_playlists(items)
+    selected = C.select_playlists(X.owned_playlist_ids(items), playlists)
+    return C.drop_empty_playlists(selected, playlists, X.extract_playlist_tracks(items))
 
 
 def dedup_entities(spark: SparkSession, root: str) -> DataFrame:
     held = _cat(spark, root).artists
-    return C.dedup_entities(held, X.extract_artists(_latest(spark, root)), ("id", "name", "popularity", "followers"))
+    return C.dedup_entities(held, X.extract_artists(_items(spark, root)), ("id", "name", "popularity", "followers"))
 
 
 def merge_tracks(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    return C.merge_tracks(X.extract_playlist_tracks(latest), X.extract_album_tracks(latest))
+    items = _items(spark, root)
+    return C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
 
 
 def _pending(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +201,7 @@ def batch_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return C.genre_dictionary(_latest(spark, root))
+    return C.genre_dictionary(_items(spark, root))
 
 
 def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -328,8 +332,8 @@ def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    merged = C.merge_tracks(X.extract_playlist_tracks(latest), X.extract_album_tracks(latest))
+    items = _items(spark, root)
+    merged = C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
     return _write_then_read(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
 
 

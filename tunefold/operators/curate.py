@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunefold.functions import json as J
 from tunefold.functions.text import clean_text
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
@@ -146,11 +147,10 @@ class EmptySeedList(ValueError):
     """The genre seed list is empty or missing."""
 
 
-def seed_genres(latest: DataFrame) -> DataFrame:
+def seed_genres(items: DataFrame) -> DataFrame:
     """Cleaned string elements of the genre seed responses: (name)."""
-    from tunefold.functions import json as J
-    items = RS.batch_items(latest).filter(F.col("kind") == "genre_seeds")
-    return items.filter(J.is_string(F.col("item"))).select(
+    seeds = RS.batch_items(items).filter(F.col("kind") == "genre_seeds")
+    return seeds.filter(J.is_string(F.col("item"))).select(
         clean_text(F.try_variant_get(F.col("item"), "$", "string")).alias("name"))
 
 
@@ -160,14 +160,14 @@ def number_genres(names: DataFrame) -> DataFrame:
     return dense_index(distinct, "name").select((F.col("idx") + 1).alias("id"), "name")
 
 
-def genre_dictionary(latest: DataFrame, artists: DataFrame | None = None) -> DataFrame:
+def genre_dictionary(items: DataFrame, artists: DataFrame | None = None) -> DataFrame:
     """Seed genres united with every extracted artist's genres, numbered by name.
 
     Raises ``EmptySeedList`` when the seed list is empty or missing.
     """
-    seeds = seed_genres(latest)
+    seeds = seed_genres(items)
     if seeds.isEmpty():
         raise EmptySeedList("the genre seed list is empty or missing")
-    art = artists if artists is not None else X.extract_artists(latest)
+    art = artists if artists is not None else X.extract_artists(items)
     names = seeds.unionByName(art.select(F.explode("genres").alias("name")))
     return number_genres(names)

@@ -5,6 +5,10 @@ kept only when every required field is present, non-null and of its type; a
 number must also truncate into the INT range.  The same list produces the
 quarantine reason, so what is extracted and what is rejected can never drift
 apart: every item of a good page is either kept or rejected.
+
+The JSON type of every required field is computed once per record into its
+own column; validity, reason and typed values all read those columns.  That
+keeps the generated code per record small and each nested object is typed once.
 """
 
 from __future__ import annotations
@@ -29,22 +33,6 @@ class Required:
     parent: str | None = None  # label of an enclosing required object, if any
 
 
-def _ok(v: Column, kind: str) -> Column:
-    if kind == STRING:
-        return J.is_string(v)
-    if kind == NUMBER:
-        return J.is_int(v)
-    if kind == BOOLEAN:
-        return J.is_boolean(v)
-    if kind == OBJECT:
-        return J.is_object(v)
-    if kind == ARRAY:
-        return J.is_array(v)
-    if kind == PRESENT:
-        return J.is_present(v)
-    raise ValueError(kind)
-
-
 PLAYLIST = (
     Required("id", "$.id", STRING), Required("name", "$.name", STRING),
     Required("description", "$.description", STRING),
@@ -76,172 +64,189 @@ ARTIST = (
     Required("id", "$.id", STRING), Required("name", "$.name", STRING), Required("genres", "$.genres", ARRAY),
     Required("popularity", "$.popularity", NUMBER), Required("followers.total", "$.followers.total", NUMBER),
 )
+SPECS = {"playlist": PLAYLIST, "playlist_tracks": PLAYLIST_TRACK, "album_tracks": ALBUM_TRACK,
+         "albums": ALBUM, "artists": ARTIST}
 
+# Keys that must be present but may be JSON null: an artist list is null or an
+# array; an album is null, or an object whose id is present and null or a string.
+_MAY_BE_NULL_ARRAY = ("artists", "track.artists")
+_ALBUM_ID_PATH = {"track.album": "$.track.album.id"}
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
-def _artist_ids_ok(v: Column) -> Column:
-    """An ``artists`` value that is present may be null or an array, nothing else."""
-    return J.is_json_null(v) | J.is_array(v)
 
+def _typed(items: DataFrame, spec: tuple[Required, ...]) -> DataFrame:
+    """Add the JSON type of every required field (``_t<i>``) and numbers as doubles (``_d<i>``)."""
+    item = F.col("item")
+    cols = {}
+    for i, r in enumerate(spec):
+        v = J.get(item, r.path)
+        cols[f"_t{i}"] = F.schema_of_variant(v)
+        if r.kind == NUMBER:
+            cols[f"_d{i}"] = F.try_variant_get(v, "$", "double")
+        if r.label in _ALBUM_ID_PATH:
+            cols[f"_t{i}_id"] = F.schema_of_variant(J.get(item, _ALBUM_ID_PATH[r.label]))
+    return items.withColumns(cols)
+
+
+def _field_ok(i: int, r: Required) -> Column:
+    t = F.col(f"_t{i}")
+    if r.kind == STRING:
+        ok = t == "STRING"
+    elif r.kind == BOOLEAN:
+        ok = t == "BOOLEAN"
+    elif r.kind == OBJECT:
+        ok = t.startswith("OBJECT")
+    elif r.kind == ARRAY:
+        ok = t.startswith("ARRAY")
+    elif r.kind == NUMBER:
+        d = F.col(f"_d{i}")
+        ok = t.rlike(_NUMBER_TYPES) & (d > F.lit(J.INT_MIN - 1.0)) & (d < F.lit(J.INT_MAX + 1.0))
+    elif r.kind == PRESENT:
+        ok = t.isNotNull()
+    else:
+        raise ValueError(r.kind)
+    if r.label in _MAY_BE_NULL_ARRAY:
+        ok = ok & ((t == "VOID") | t.startswith("ARRAY"))
+    if r.label in _ALBUM_ID_PATH:
+        tid = F.col(f"_t{i}_id")
+        ok = ok & ((t == "VOID") | (t.startswith("OBJECT") & ((tid == "VOID") | (tid == "STRING"))))
+    return F.coalesce(ok, F.lit(False))
 
-def _album_ok(v: Column) -> Column:
-    """``track.album`` may be null, or an object whose ``id`` key is present (null or string)."""
-    album_id = J.get(v, "$.id")
-    return J.is_json_null(v) | (J.is_object(v) & (J.is_json_null(album_id) | J.is_string(album_id)))
 
+def _with_verdict(items: DataFrame, spec: tuple[Required, ...]) -> DataFrame:
+    """Add ``reason``: NULL for a valid record, else 'bad: <fields>' ('bad: item' for a null record).
+
+    Fields are listed in the order of ``spec``; a field under a failed parent
+    object is not reported separately.
+    """
+    typed = _typed(items, spec)
+    ok = {r.label: _field_ok(i, r) for i, r in enumerate(spec)}
+    failed = [(r.label, ~ok[r.label] if r.parent is None else (ok[r.parent] & ~ok[r.label])) for r in spec]
+    fields = F.concat_ws(",", *[F.when(f, F.lit(label)) for label, f in failed])
+    item = F.col("item")
+    null_item = item.isNull() | F.coalesce(F.is_variant_null(item), F.lit(False))
+    reason = F.when(null_item, F.lit("bad: item")).when(fields != "", F.concat(F.lit("bad: "), fields))
+    return typed.withColumn("reason", reason)
 
-EXTRA_CHECKS = {
-    # label -> extra validity beyond presence, for the tolerated-but-shaped fields
-    "track.artists": lambda item: _artist_ids_ok(J.get(item, "$.track.artists")),
-    "track.album": lambda item: _album_ok(J.get(item, "$.track.album")),
-    "artists": lambda item: _artist_ids_ok(J.get(item, "$.artists")),
-}
 
+def _int(spec: tuple[Required, ...], label: str) -> Column:
+    """INT value of a numeric required field of a valid record (truncated toward zero)."""
+    i = next(i for i, r in enumerate(spec) if r.label == label)
+    return F.col(f"_d{i}").cast("int")
 
-def _checks(item: Column, spec: tuple[Required, ...]) -> list[tuple[str, Column]]:
-    """(label, failed) per field; a field under a failed parent is not reported separately."""
-    status: dict[str, Column] = {}
-    out = []
-    for r in spec:
-        ok = _ok(J.get(item, r.path), r.kind)
-        if r.label in EXTRA_CHECKS:
-            ok = ok & EXTRA_CHECKS[r.label](item)
-        status[r.label] = ok
-        failed = ~ok if r.parent is None else (status[r.parent] & ~ok)
-        out.append((r.label, failed))
-    return out
 
+def _s(path: str) -> Column:
+    return clean_text(F.try_variant_get(F.col("item"), path, "string"))
 
-def _with_verdict(items: DataFrame, spec: tuple[Required, ...]) -> DataFrame:
-    """Add ``reason``: NULL for a valid record, else 'bad: <fields>' ('bad: item' for a null record)."""
-    item = F.col("item")
-    checks = _checks(item, spec)
-    fields = F.concat_ws(",", *[F.when(failed, F.lit(label)) for label, failed in checks])
-    null_item = item.isNull() | J.is_json_null(item)
-    reason = (F.when(null_item, F.lit("bad: item"))
-              .when(fields != "", F.concat(F.lit("bad: "), fields)))
-    return items.withColumn("reason", reason)
 
+def _b(path: str) -> Column:
+    return F.try_variant_get(F.col("item"), path, "boolean")
 
-def _ids_of(arr_variant: Column) -> Column:
+
+def _ids_of(path: str) -> Column:
     """Distinct, cleaned, non-null string ``id`` values of an array of objects, ascending."""
-    arr = J.as_array(arr_variant)
+    arr = F.try_variant_get(F.col("item"), path, "array<variant>")
     ids = F.transform(arr, lambda e: F.when(J.is_string(J.get(e, "$.id")),
                                              clean_text(F.try_variant_get(e, "$.id", "string"))))
     return F.coalesce(F.array_sort(F.array_distinct(F.array_compact(ids))), F.array().cast("array<string>"))
 
 
-def _s(item: Column, path: str) -> Column:
-    return clean_text(F.try_variant_get(item, path, "string"))
-
-
-def _i(item: Column, path: str) -> Column:
-    return J.as_int(J.get(item, path))
+def _genres_of(path: str) -> Column:
+    """Cleaned, distinct string genres, ascending; non-string elements are skipped."""
+    arr = F.try_variant_get(F.col("item"), path, "array<variant>")
+    names = F.transform(arr, lambda e: F.when(J.is_string(e), clean_text(F.try_variant_get(e, "$", "string"))))
+    return F.coalesce(F.array_sort(F.array_distinct(F.array_compact(names))), F.array().cast("array<string>"))
 
 
-def _b(item: Column, path: str) -> Column:
-    return F.try_variant_get(item, path, "boolean")
+def _valid(items: DataFrame, kind: str) -> DataFrame:
+    """Valid records of one kind (complete parents only), with their type columns."""
+    mine = items.filter((F.col("kind") == kind) & ~F.col("incomplete"))
+    return _with_verdict(mine, SPECS[kind]).filter(F.col("reason").isNull())
 
 
 # ---------------------------------------------------------------- per record kind
 
-def _verdicts(latest: DataFrame, kind: str, spec: tuple[Required, ...], paged: bool) -> DataFrame:
-    items = RS.page_items(latest) if paged else RS.batch_items(latest)
-    return _with_verdict(items.filter(F.col("kind") == kind), spec)
+PLAYLIST_COLUMNS = ("id", "name", "description", "owner_id", "owner_name", "public", "followers", "total_tracks")
 
 
-def playlist_records(latest: DataFrame) -> DataFrame:
+def playlist_records(items: DataFrame) -> DataFrame:
     """All valid playlist records, before de-duplication, with their response's fetched_at."""
-    v = _verdicts(latest, "playlist", PLAYLIST, paged=False).filter(F.col("reason").isNull())
-    it = F.col("item")
-    return v.select(
+    return _valid(items, "playlist").select(
         "parent_id", "page_no", "pos", "fetched_at",
-        _s(it, "$.id").alias("id"), _s(it, "$.name").alias("name"),
-        _s(it, "$.description").alias("description"),
-        _s(it, "$.owner.id").alias("owner_id"), _s(it, "$.owner.display_name").alias("owner_name"),
-        _b(it, "$.public").alias("public"),
-        _i(it, "$.followers.total").alias("followers"), _i(it, "$.tracks.total").alias("total_tracks"),
+        _s("$.id").alias("id"), _s("$.name").alias("name"), _s("$.description").alias("description"),
+        _s("$.owner.id").alias("owner_id"), _s("$.owner.display_name").alias("owner_name"),
+        _b("$.public").alias("public"),
+        _int(PLAYLIST, "followers.total").alias("followers"), _int(PLAYLIST, "tracks.total").alias("total_tracks"),
     )
 
 
-PLAYLIST_COLUMNS = ("id", "name", "description", "owner_id", "owner_name", "public", "followers", "total_tracks")
-
-
-def extract_playlists(latest: DataFrame) -> DataFrame:
+def extract_playlists(items: DataFrame) -> DataFrame:
     """Typed playlists, one per id; the record from the later fetched response wins."""
-    recs = playlist_records(latest)
+    recs = playlist_records(items)
     pick = F.max_by(F.struct(*PLAYLIST_COLUMNS),
                     F.struct("fetched_at", F.col("parent_id"), "page_no", "pos")).alias("r")
     return recs.groupBy("id").agg(pick).select(*[F.col(f"r.{c}").alias(c) for c in PLAYLIST_COLUMNS])
 
 
-def extract_playlist_tracks(latest: DataFrame) -> DataFrame:
+def extract_playlist_tracks(items: DataFrame) -> DataFrame:
     """Typed track records from complete playlist pages, one per kept item."""
-    v = _verdicts(latest, "playlist_tracks", PLAYLIST_TRACK, paged=True).filter(F.col("reason").isNull())
-    it = F.col("item")
-    album_id = F.coalesce(F.when(J.is_string(J.get(it, "$.track.album.id")),
-                                 _s(it, "$.track.album.id")), F.lit(""))
-    added_at = _s(it, "$.added_at")
+    v = _valid(items, "playlist_tracks")
+    album_id = F.when(J.is_string(J.get(F.col("item"), "$.track.album.id")), _s("$.track.album.id"))
     return v.select(
         clean_text(F.col("parent_id")).alias("playlist_id"), "page_no", "pos",
-        _s(it, "$.track.id").alias("id"), _s(it, "$.track.name").alias("name"),
-        album_id.alias("album_id"),
-        added_at.try_cast("timestamp").alias("added"),
-        _i(it, "$.track.duration_ms").alias("duration_ms"), _i(it, "$.track.track_number").alias("track_number"),
-        _b(it, "$.track.explicit").alias("explicit"), _i(it, "$.track.popularity").alias("popularity"),
-        _ids_of(J.get(it, "$.track.artists")).alias("artist_ids"),
+        _s("$.track.id").alias("id"), _s("$.track.name").alias("name"),
+        F.coalesce(album_id, F.lit("")).alias("album_id"),
+        _s("$.added_at").try_cast("timestamp").alias("added"),
+        _int(PLAYLIST_TRACK, "track.duration_ms").alias("duration_ms"),
+        _int(PLAYLIST_TRACK, "track.track_number").alias("track_number"),
+        _b("$.track.explicit").alias("explicit"), _int(PLAYLIST_TRACK, "track.popularity").alias("popularity"),
+        _ids_of("$.track.artists").alias("artist_ids"),
     )
 
 
-def extract_album_tracks(latest: DataFrame) -> DataFrame:
+def extract_album_tracks(items: DataFrame) -> DataFrame:
     """Typed track records from complete album pages; album id from the request, no added or popularity."""
-    v = _verdicts(latest, "album_tracks", ALBUM_TRACK, paged=True).filter(F.col("reason").isNull())
-    it = F.col("item")
+    v = _valid(items, "album_tracks")
     return v.select(
         clean_text(F.col("parent_id")).alias("album_id"), "page_no", "pos",
-        _s(it, "$.id").alias("id"), _s(it, "$.name").alias("name"),
+        _s("$.id").alias("id"), _s("$.name").alias("name"),
         F.lit(None).cast("timestamp").alias("added"),
-        _i(it, "$.duration_ms").alias("duration_ms"), _i(it, "$.track_number").alias("track_number"),
-        _b(it, "$.explicit").alias("explicit"), F.lit(None).cast("int").alias("popularity"),
-        _ids_of(J.get(it, "$.artists")).alias("artist_ids"),
+        _int(ALBUM_TRACK, "duration_ms").alias("duration_ms"),
+        _int(ALBUM_TRACK, "track_number").alias("track_number"),
+        _b("$.explicit").alias("explicit"), F.lit(None).cast("int").alias("popularity"),
+        _ids_of("$.artists").alias("artist_ids"),
     )
 
 
-def extract_albums(latest: DataFrame) -> DataFrame:
+def extract_albums(items: DataFrame) -> DataFrame:
     """Typed album records from album batches, identified by batch position."""
-    v = _verdicts(latest, "albums", ALBUM, paged=False).filter(F.col("reason").isNull())
-    it = F.col("item")
+    v = _valid(items, "albums")
     return v.select(
-        "page_no", "pos", _s(it, "$.id").alias("id"), _s(it, "$.name").alias("name"),
-        _i(it, "$.total_tracks").alias("tracks"), _i(it, "$.popularity").alias("popularity"),
-        _ids_of(J.get(it, "$.artists")).alias("artist_ids"),
+        "page_no", "pos", _s("$.id").alias("id"), _s("$.name").alias("name"),
+        _int(ALBUM, "total_tracks").alias("tracks"), _int(ALBUM, "popularity").alias("popularity"),
+        _ids_of("$.artists").alias("artist_ids"),
     )
 
 
-def _genres_of(arr_variant: Column) -> Column:
-    arr = J.as_array(arr_variant)
-    names = F.transform(arr, lambda e: F.when(J.is_string(e), clean_text(F.try_variant_get(e, "$", "string"))))
-    return F.coalesce(F.array_sort(F.array_distinct(F.array_compact(names))), F.array().cast("array<string>"))
-
-
-def extract_artists(latest: DataFrame) -> DataFrame:
+def extract_artists(items: DataFrame) -> DataFrame:
     """Typed artist records with cleaned, de-duplicated, sorted genres."""
-    v = _verdicts(latest, "artists", ARTIST, paged=False).filter(F.col("reason").isNull())
-    it = F.col("item")
+    v = _valid(items, "artists")
     return v.select(
-        "page_no", "pos", _s(it, "$.id").alias("id"), _s(it, "$.name").alias("name"),
-        _i(it, "$.popularity").alias("popularity"), _i(it, "$.followers.total").alias("followers"),
-        _genres_of(J.get(it, "$.genres")).alias("genres"),
+        "page_no", "pos", _s("$.id").alias("id"), _s("$.name").alias("name"),
+        _int(ARTIST, "popularity").alias("popularity"), _int(ARTIST, "followers.total").alias("followers"),
+        _genres_of("$.genres").alias("genres"),
     )
 
 
-def rejected_records(latest: DataFrame) -> DataFrame:
+def rejected_records(latest: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Quarantine: failed responses, items of incomplete parents and every dropped record."""
+    items = items if items is not None else RS.all_items(latest)
     parts = [RS.failed_responses(latest),
-             RS.incomplete_items(latest).withColumn("reason", F.lit("incomplete parent"))]
-    for kind, spec, paged in (("playlist", PLAYLIST, False), ("playlist_tracks", PLAYLIST_TRACK, True),
-                              ("album_tracks", ALBUM_TRACK, True), ("albums", ALBUM, False),
-                              ("artists", ARTIST, False)):
-        bad = _verdicts(latest, kind, spec, paged).filter(F.col("reason").isNotNull())
+             items.filter("incomplete").select("kind", "parent_id", "page_no", "pos")
+             .withColumn("reason", F.lit("incomplete parent"))]
+    for kind, spec in SPECS.items():
+        mine = items.filter((F.col("kind") == kind) & ~F.col("incomplete"))
+        bad = _with_verdict(mine, spec).filter(F.col("reason").isNotNull())
         parts.append(bad.select("kind", "parent_id", "page_no", "pos", "reason"))
     out = parts[0]
     for p in parts[1:]:
@@ -249,15 +254,15 @@ def rejected_records(latest: DataFrame) -> DataFrame:
     return out
 
 
-def owned_playlist_ids(latest: DataFrame, min_size: int = 5) -> DataFrame:
+def owned_playlist_ids(items: DataFrame, min_size: int = 5) -> DataFrame:
     """Listed playlists the listed user owns, with at least ``min_size`` declared tracks."""
-    items = RS.page_items(latest).filter(F.col("kind") == "user_playlists")
+    listed = RS.page_items(items).filter(F.col("kind") == "user_playlists")
     it = F.col("item")
     pid = trim_control(F.try_variant_get(it, "$.id", "string"))
     owner = trim_control(F.try_variant_get(it, "$.owner.id", "string"))
     total = F.coalesce(J.as_int(J.get(it, "$.tracks.total")), F.lit(0))
     keep = (J.is_string(J.get(it, "$.id")) & (pid != "") & J.is_string(J.get(it, "$.owner.id"))
             & (owner == F.col("parent_id")) & (total >= min_size))
-    return (items.filter(F.coalesce(keep, F.lit(False)))
+    return (listed.filter(F.coalesce(keep, F.lit(False)))
             .select(F.col("parent_id").alias("user_id"), "page_no", "pos",
                     pid.alias("playlist_id"), total.alias("total")))

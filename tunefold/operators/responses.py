@@ -8,7 +8,7 @@ copies in one task, so a page with thousands of copies costs no more than one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions import json as J
@@ -37,24 +37,15 @@ def with_parsed_body(df: DataFrame) -> DataFrame:
     return df.withColumn("v", v).withColumn("good", F.coalesce(good, F.lit(False)))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def page_status(latest: DataFrame) -> DataFrame:
     """Paged responses with parse results and their parent's completeness.
 
-    Columns: kind, parent_id, page_no, status, fetched_at, v, good, items,
-    last_page, complete.  A page is good when the body is a good object with an
-    ``items`` array.  A parent's last page is its lowest good page whose
-    ``next`` is null or absent; the parent is complete when pages 0..last are all
-    present and good.
+    Columns: kind, parent_id, page_no, fetched_at, good, items, last_page,
+    complete.  A page is good when the body is a good object with an ``items``
+    array.  A parent's last page is its lowest good page whose ``next`` is null
+    or absent; the parent is complete when pages 0..last are all present and
+    good.  Both are window aggregates over the parent's pages: one shuffle by
+    parent, after the copies have been collapsed by ``latest_responses``.
     """
     pages = with_parsed_body(latest.filter(F.col("kind").isin(*PAGED_KINDS)))
     items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
@@ -62,44 +53,50 @@ def page_status(latest: DataFrame) -> DataFrame:
     pages = (pages.withColumn("items", F.when(F.col("good"), items))
              .withColumn("good", F.col("good") & F.col("items").isNotNull())
              .withColumn("ends", F.col("good") & (nxt.isNull() | J.is_json_null(nxt))))
-    narrow = pages.select("kind", "parent_id", "page_no", "good", "ends")
-    last = (narrow.filter("ends").groupBy("kind", "parent_id")
-            .agg(F.min("page_no").alias("last_page")))
-    counted = (_null_safe_join(narrow, last, ("kind", "parent_id"))
-               .filter(F.col("good") & F.col("page_no").between(F.lit(0), F.col("last_page")))
-               .groupBy("kind", "parent_id", "last_page").agg(F.count(F.lit(1)).alias("n_good")))
-    parents = counted.select("kind", "parent_id", "last_page",
-                             (F.col("n_good") == F.col("last_page") + 1).alias("complete"))
-    out = _null_safe_join(pages.drop("ends"), parents, ("kind", "parent_id"), "left")
-    return out.withColumn("complete", F.coalesce(F.col("complete"), F.lit(False)))
-
-
-def page_items(latest: DataFrame) -> DataFrame:
-    """Items of complete parents: kind, parent_id, page_no, pos, item (VARIANT), fetched_at."""
+    parent = Window.partitionBy("kind", "parent_id")
+    pages = pages.withColumn("last_page", F.min(F.when(F.col("ends"), F.col("page_no"))).over(parent))
+    in_range = F.col("good") & F.col("page_no").between(F.lit(0), F.col("last_page"))
+    pages = pages.withColumn("n_good", F.count(F.when(in_range, 1)).over(parent))
+    complete = F.coalesce(F.col("n_good") == F.col("last_page") + 1, F.lit(False))
+    return pages.select("kind", "parent_id", "page_no", "fetched_at", "good", "items", "last_page",
+                        complete.alias("complete"))
+
+
+def all_items(latest: DataFrame) -> DataFrame:
+    """Every item of every good page or batch, flattened once.
+
+    Columns: kind, parent_id, page_no, pos, item (VARIANT), fetched_at,
+    incomplete.  Paged items of complete parents (pages 0..last) have
+    ``incomplete`` false; items of good pages of incomplete parents have it
+    true; pages after a complete parent's last page are ignored.  A playlist
+    response is one item (the body); album, artist and genre-seed batches give
+    one item per element of their member array.
+    """
     pages = page_status(latest).filter(
-        F.col("good") & F.col("complete") & (F.col("page_no") <= F.col("last_page")))
-    return (pages.select("kind", "parent_id", "page_no", "fetched_at",
+        F.col("good") & (~F.col("complete") | (F.col("page_no") <= F.col("last_page"))))
+    paged = pages.select("kind", "parent_id", "page_no", "fetched_at", (~F.col("complete")).alias("incomplete"),
                          F.posexplode("items").alias("pos", "item"))
-            .select("kind", "parent_id", "page_no", F.col("pos").cast("int"), "item", "fetched_at"))
-
-
-def incomplete_items(latest: DataFrame) -> DataFrame:
-    """Items of good pages whose parent is incomplete (kind, parent_id, page_no, pos)."""
-    pages = page_status(latest).filter(F.col("good") & ~F.col("complete"))
-    return (pages.select("kind", "parent_id", "page_no", F.posexplode("items").alias("pos", "item"))
-            .select("kind", "parent_id", "page_no", F.col("pos").cast("int")))
-
-
-def batch_items(latest: DataFrame) -> DataFrame:
-    """Objects of good single-object and batch responses: kind, parent_id, page_no, pos, item, fetched_at."""
     good = with_parsed_body(latest.filter(F.col("kind").isin(*BATCH_KINDS))).filter("good")
     members: Column = F.lit(None).cast("array<variant>")
     for kind, path in BATCH_MEMBER.items():
         members = F.when(F.col("kind") == kind, F.try_variant_get(F.col("v"), path, "array<variant>")) \
             .otherwise(members)
     members = F.when(F.col("kind") == "playlist", F.array(F.col("v"))).otherwise(members)
-    return (good.select("kind", "parent_id", "page_no", "fetched_at", F.posexplode(members).alias("pos", "item"))
-            .select("kind", "parent_id", "page_no", F.col("pos").cast("int"), "item", "fetched_at"))
+    batched = good.select("kind", "parent_id", "page_no", "fetched_at", F.lit(False).alias("incomplete"),
+                          F.posexplode(members).alias("pos", "item"))
+    cols = ("kind", "parent_id", "page_no", F.col("pos").cast("int").alias("pos"), "item", "fetched_at",
+            "incomplete")
+    return paged.select(*cols).unionByName(batched.select(*cols))
+
+
+def page_items(items: DataFrame) -> DataFrame:
+    """Items of complete parents of the paged kinds."""
+    return items.filter(F.col("kind").isin(*PAGED_KINDS) & ~F.col("incomplete"))
+
+
+def batch_items(items: DataFrame) -> DataFrame:
+    """Objects of good single-object and batch responses."""
+    return items.filter(F.col("kind").isin(*BATCH_KINDS))
 
 
 def as_text_items(items: DataFrame) -> DataFrame:

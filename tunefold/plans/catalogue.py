@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import normalise as N
+from tunefold.operators import responses as RS
 
 
 @dataclass
@@ -83,15 +84,16 @@ class ExtractedRecords:
         return {n: getattr(self, n) for n in self.NAMES}
 
 
-def extract_records(latest: DataFrame, min_size: int = C.DEFAULT_MIN_SIZE) -> ExtractedRecords:
+def extract_records(items: DataFrame, min_size: int = C.DEFAULT_MIN_SIZE) -> ExtractedRecords:
+    """Every record kind from the flattened items (``responses.all_items``)."""
     return ExtractedRecords(
-        owned=X.owned_playlist_ids(latest, min_size),
-        playlists=X.extract_playlists(latest),
-        playlist_tracks=X.extract_playlist_tracks(latest),
-        albums=X.extract_albums(latest),
-        album_tracks=X.extract_album_tracks(latest),
-        artists=X.extract_artists(latest),
-        seeds=C.seed_genres(latest),
+        owned=X.owned_playlist_ids(items, min_size),
+        playlists=X.extract_playlists(items),
+        playlist_tracks=X.extract_playlist_tracks(items),
+        albums=X.extract_albums(items),
+        album_tracks=X.extract_album_tracks(items),
+        artists=X.extract_artists(items),
+        seeds=C.seed_genres(items),
     )
 
 
@@ -123,4 +125,4 @@ def build_catalogue_from(rec: ExtractedRecords, per_user: int = C.DEFAULT_PER_US
 def build_catalogue(latest: DataFrame, per_user: int = C.DEFAULT_PER_USER,
                     min_size: int = C.DEFAULT_MIN_SIZE, max_size: int = C.DEFAULT_MAX_SIZE) -> CollectedCatalogue:
     """Expand from the crawled users of the landed responses to the full catalogue."""
-    return build_catalogue_from(extract_records(latest, min_size), per_user, min_size, max_size)
+    return build_catalogue_from(extract_records(RS.all_items(latest), min_size), per_user, min_size, max_size)

@@ -110,10 +110,11 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
 
     latest = store.parquet(RS.latest_responses(responses), "stage", "latest")
 
-    rec = K.extract_records(latest, min_size)
+    items = store.parquet(RS.all_items(latest), "stage", "items")
+    rec = K.extract_records(items, min_size)
     saved = {name: store.parquet(df, "stage", "records", name) for name, df in rec.frames().items()}
     saved_rec = K.ExtractedRecords(**saved)
-    store.parquet(X.rejected_records(latest), "stage", "quarantine")
+    store.parquet(X.rejected_records(latest, items), "stage", "quarantine")
 
     tables = K.build_catalogue_from(saved_rec, per_user, min_size, max_size).tables()
     A.check_main_tables(tables)  # fail before any archive file is written

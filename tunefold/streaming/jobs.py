@@ -165,10 +165,11 @@ _TRACK_DDL = ("id STRING, name STRING, album_id STRING, added TIMESTAMP, duratio
 
 def _track_copies(current: DataFrame) -> DataFrame:
     """Every playlist and album track copy of the given responses, tagged with its parent."""
-    pt = X.extract_playlist_tracks(current).select(
+    items = RS.all_items(current)
+    pt = X.extract_playlist_tracks(items).select(
         F.lit("playlist_tracks").alias("kind"), F.col("playlist_id").alias("parent_id"), "page_no", "pos",
         *C.TRACK_COLUMNS, "artist_ids")
-    at = X.extract_album_tracks(current).select(
+    at = X.extract_album_tracks(items).select(
         F.lit("album_tracks").alias("kind"), F.col("album_id").alias("parent_id"), "page_no", "pos",
         *C.TRACK_COLUMNS, "artist_ids")
     return pt.unionByName(at)

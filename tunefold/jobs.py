@@ -108,6 +108,10 @@ from tunefold.plans import catalogue as K
 from tunefold.sources.tables import read_table
 
 
+def _responses_path(root: str) -> str:
+    return f"{root.rstrip('/')}/api_responses.parquet"
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return RS.latest_responses(read_table(spark, root, "api_responses"))
 
@@ -204,32 +208,39 @@ def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return C.genre_dictionary(_items(spark, root))
 
 
+def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The catalogue tables of the landed responses, computed in written stages."""
+    from tunefold.plans import collection as CO
+    return CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "catalogue"))
+
+
 def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).entities()
+    from tunefold.plans import collection as CO
+    return CO.catalogue_entities(_staged(spark, root))
 
 
 def entity_tables(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["track"]
+    return _staged(spark, root)["track"]
 
 
 def owner_table(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["owner"]
+    return _staged(spark, root)["owner"]
 
 
 def playlist_membership(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["playlist_tracks"]
+    return _staged(spark, root)["playlist_tracks"]
 
 
 def album_artist_links(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["album_artists"]
+    return _staged(spark, root)["album_artists"]
 
 
 def track_artist_links(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["track_artists"]
+    return _staged(spark, root)["track_artists"]
 
 
 def artist_genre_links(spark: SparkSession, root: str) -> DataFrame:
-    return K.build_catalogue(_latest(spark, root)).tables()["artist_genres"]
+    return _staged(spark, root)["artist_genres"]
 
 
 def album_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -342,10 +353,6 @@ def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
 from tunefold.plans import collection as CO
 
 
-def _responses_path(root: str) -> str:
-    return f"{root.rstrip('/')}/api_responses.parquet"
-
-
 def collect_archive(spark: SparkSession, root: str) -> DataFrame:
     archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
     return CO.archive_row_counts(spark, archive)

@@ -37,6 +37,23 @@ def with_parsed_body(df: DataFrame) -> DataFrame:
     return df.withColumn("v", v).withColumn("good", F.coalesce(good, F.lit(False)))
 
 
+def spread(latest: DataFrame) -> DataFrame:
+    """Current responses hash-partitioned for parsing: pages by parent, batches by batch.
+
+    Parsing and typing JSON costs CPU per row, not per byte, so a byte-sized
+    partitioning would put a few megabytes of bodies (many thousands of
+    pages) in one task.  An explicit partition count (the session's shuffle
+    partitions) keeps the work spread over the cluster.  Pages of one parent
+    share a partition, which the completeness window needs; batch responses
+    carry no parent, so they are spread by batch number instead of landing
+    in a single partition.
+    """
+    n = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pkey = F.when(F.col("kind").isin(*PAGED_KINDS), F.col("parent_id")).otherwise(
+        F.concat_ws("#", F.col("parent_id"), F.col("page_no").cast("string")))
+    return latest.withColumn("_pkey", pkey).repartition(n, "kind", "_pkey")
+
+
 def page_status(latest: DataFrame) -> DataFrame:
     """Paged responses with parse results and their parent's completeness.
 
@@ -47,13 +64,13 @@ def page_status(latest: DataFrame) -> DataFrame:
     good.  Both are window aggregates over the parent's pages: one shuffle by
     parent, after the copies have been collapsed by ``latest_responses``.
     """
-    pages = with_parsed_body(latest.filter(F.col("kind").isin(*PAGED_KINDS)))
+    pages = with_parsed_body(spread(latest).filter(F.col("kind").isin(*PAGED_KINDS)))
     items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
     nxt = J.get(F.col("v"), "$.next")
     pages = (pages.withColumn("items", F.when(F.col("good"), items))
              .withColumn("good", F.col("good") & F.col("items").isNotNull())
              .withColumn("ends", F.col("good") & (nxt.isNull() | J.is_json_null(nxt))))
-    parent = Window.partitionBy("kind", "parent_id")
+    parent = Window.partitionBy("kind", "_pkey")  # the parent, for paged kinds
     pages = pages.withColumn("last_page", F.min(F.when(F.col("ends"), F.col("page_no"))).over(parent))
     in_range = F.col("good") & F.col("page_no").between(F.lit(0), F.col("last_page"))
     pages = pages.withColumn("n_good", F.count(F.when(in_range, 1)).over(parent))
@@ -76,7 +93,7 @@ def all_items(latest: DataFrame) -> DataFrame:
         F.col("good") & (~F.col("complete") | (F.col("page_no") <= F.col("last_page"))))
     paged = pages.select("kind", "parent_id", "page_no", "fetched_at", (~F.col("complete")).alias("incomplete"),
                          F.posexplode("items").alias("pos", "item"))
-    good = with_parsed_body(latest.filter(F.col("kind").isin(*BATCH_KINDS))).filter("good")
+    good = with_parsed_body(spread(latest).filter(F.col("kind").isin(*BATCH_KINDS))).filter("good")
     members: Column = F.lit(None).cast("array<variant>")
     for kind, path in BATCH_MEMBER.items():
         members = F.when(F.col("kind") == kind, F.try_variant_get(F.col("v"), path, "array<variant>")) \
@@ -106,7 +123,7 @@ def as_text_items(items: DataFrame) -> DataFrame:
 
 def failed_responses(latest: DataFrame) -> DataFrame:
     """Responses that are not good: (kind, parent_id, page_no, pos NULL, reason 'status N')."""
-    parsed = with_parsed_body(latest).filter(~F.col("good"))
+    parsed = with_parsed_body(spread(latest)).filter(~F.col("good"))
     return parsed.select("kind", "parent_id", "page_no", F.lit(None).cast("int").alias("pos"),
                          F.concat(F.lit("status "), F.col("status").cast("string")).alias("reason"))
 

@@ -97,6 +97,25 @@ class _Store:
             raise OSError(f"could not publish {src} as {dst}")
 
 
+def stage_catalogue(spark: SparkSession, responses: DataFrame, work: str, per_user: int = C.DEFAULT_PER_USER,
+                    min_size: int = C.DEFAULT_MIN_SIZE, max_size: int = C.DEFAULT_MAX_SIZE) -> dict[str, DataFrame]:
+    """Stages 1-3 under ``work``: returns the twelve catalogue tables as written.
+
+    Each stage is reused when a previous attempt completed it.  Raises
+    ``EmptyMainTable`` (before anything of the archive is written) when
+    album, artist, playlist or track would be empty.
+    """
+    store = _Store(spark, work)
+    latest = store.parquet(RS.latest_responses(responses), "stage", "latest")
+    items = store.parquet(RS.all_items(latest), "stage", "items")
+    rec = K.extract_records(items, min_size)
+    saved = {name: store.parquet(df, "stage", "records", name) for name, df in rec.frames().items()}
+    store.parquet(X.rejected_records(latest, items), "stage", "quarantine")
+    tables = K.build_catalogue_from(K.ExtractedRecords(**saved), per_user, min_size, max_size).tables()
+    A.check_main_tables(tables)  # fail before any archive file is written
+    return {name: store.parquet(df, "stage", "catalogue", name) for name, df in tables.items()}
+
+
 def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_user: int = C.DEFAULT_PER_USER,
                    min_size: int = C.DEFAULT_MIN_SIZE, max_size: int = C.DEFAULT_MAX_SIZE) -> str:
     """Run (or resume) the staged collection under ``work``; return the published archive folder.
@@ -108,18 +127,7 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
     if store.exists(f"{final}/manifest/_SUCCESS"):
         return final  # a finished run: nothing to do
 
-    latest = store.parquet(RS.latest_responses(responses), "stage", "latest")
-
-    items = store.parquet(RS.all_items(latest), "stage", "items")
-    rec = K.extract_records(items, min_size)
-    saved = {name: store.parquet(df, "stage", "records", name) for name, df in rec.frames().items()}
-    saved_rec = K.ExtractedRecords(**saved)
-    store.parquet(X.rejected_records(latest, items), "stage", "quarantine")
-
-    tables = K.build_catalogue_from(saved_rec, per_user, min_size, max_size).tables()
-    A.check_main_tables(tables)  # fail before any archive file is written
-    stored = {name: store.parquet(df, "stage", "catalogue", name) for name, df in tables.items()}
-
+    stored = stage_catalogue(spark, responses, work, per_user, min_size, max_size)
     staging = store.path("stage", "archive")
     for name in TABLE_NAMES:
         target = f"{staging}/music_data/{name}.txt"
@@ -135,6 +143,19 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
     return final
 
 
+def catalogue_entities(tables: dict[str, DataFrame]) -> DataFrame:
+    """(entity, id) of a staged catalogue; a genre's id is its name."""
+    parts = [tables["playlist"].select(F.lit("playlist").alias("entity"), "id"),
+             tables["album"].select(F.lit("album").alias("entity"), "id"),
+             tables["track"].select(F.lit("track").alias("entity"), "id"),
+             tables["artist"].select(F.lit("artist").alias("entity"), "id"),
+             tables["genre"].select(F.lit("genre").alias("entity"), F.col("name").alias("id"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def archive_row_counts(spark: SparkSession, archive: str) -> DataFrame:
     """(table_name, rows) of a published archive, counted from its files."""
     out = None

@@ -20,6 +20,7 @@ folder without its manifest is never complete.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from tunefold.sources import archive as A
 from tunefold.sources.tables import SCHEMAS
 
 TABLE_NAMES = tuple(A.ARCHIVE_SCHEMAS)
+# Independent stage outputs written at the same time (each is a distributed job).
+CONCURRENT_WRITES = 6
 
 
 def layout_digest() -> str:
@@ -88,7 +91,17 @@ class _Store:
         p = self.path(*parts)
         if not self.done(p):
             df.write.mode("overwrite").parquet(p)
-        return self.spark.read.parquet(p)
+        return self.spark.read.schema(df.schema).parquet(p)
+
+    def parquet_many(self, frames: dict[str, DataFrame], *parts: str) -> dict[str, DataFrame]:
+        """Write independent frames as concurrent Spark jobs; each job still runs distributed.
+
+        The stage's small tables would otherwise run one after the other,
+        leaving most executors idle between them.
+        """
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = {name: pool.submit(self.parquet, df, *parts, name) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def rename(self, src: str, dst: str) -> None:
         dst_path = self._Path(dst)
@@ -109,11 +122,12 @@ def stage_catalogue(spark: SparkSession, responses: DataFrame, work: str, per_us
     latest = store.parquet(RS.latest_responses(responses), "stage", "latest")
     items = store.parquet(RS.all_items(latest), "stage", "items")
     rec = K.extract_records(items, min_size)
-    saved = {name: store.parquet(df, "stage", "records", name) for name, df in rec.frames().items()}
-    store.parquet(X.rejected_records(latest, items), "stage", "quarantine")
+    frames = {**rec.frames(), "quarantine": X.rejected_records(latest, items)}
+    saved = store.parquet_many(frames, "stage", "records")
+    saved.pop("quarantine")
     tables = K.build_catalogue_from(K.ExtractedRecords(**saved), per_user, min_size, max_size).tables()
     A.check_main_tables(tables)  # fail before any archive file is written
-    return {name: store.parquet(df, "stage", "catalogue", name) for name, df in tables.items()}
+    return store.parquet_many(tables, "stage", "catalogue")
 
 
 def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_user: int = C.DEFAULT_PER_USER,
@@ -129,13 +143,18 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
 
     stored = stage_catalogue(spark, responses, work, per_user, min_size, max_size)
     staging = store.path("stage", "archive")
-    for name in TABLE_NAMES:
+
+    def write_text(name: str) -> None:
         target = f"{staging}/music_data/{name}.txt"
         if not store.done(target):
             A.archive_lines(stored[name], name).write.mode("overwrite").text(target)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write_text, TABLE_NAMES))
     quarantine_out = f"{staging}/quarantine"
     if not store.done(quarantine_out):
-        spark.read.parquet(store.path("stage", "quarantine")).write.mode("overwrite").parquet(quarantine_out)
+        spark.read.parquet(store.path("stage", "records", "quarantine")).write.mode("overwrite").parquet(
+            quarantine_out)
     manifest_out = f"{staging}/manifest"
     if not store.done(manifest_out):
         manifest_frame(stored, responses, per_user, min_size, max_size).write.mode("overwrite").json(manifest_out)

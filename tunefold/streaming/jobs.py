@@ -116,9 +116,10 @@ def _advance_latest(latest: VersionedTable, batch: DataFrame, batch_id: int) ->
 
 # ---------------------------------------------------------------- crawl health
 
-def stream_crawl_health(spark: SparkSession, responses_path: str, out: str) -> DataFrame:
+def stream_crawl_health(spark: SparkSession, responses_path: str, out: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Hourly (fetch hour, kind, status) response counts, kept current as responses land."""
-    counts = (response_stream(spark, responses_path)
+    counts = (response_stream(spark, responses_path, files_per_batch)
               .groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "kind", "status")
               .agg(F.count(F.lit(1)).alias("responses")))
     table = VersionedTable(spark, f"{out}/crawl_health",
@@ -140,7 +141,8 @@ def stream_crawl_health(spark: SparkSession, responses_path: str, out: str) -> D
 _REJECT_DDL = "kind STRING, parent_id STRING, page_no INT, pos INT, reason STRING"
 
 
-def stream_rejections(spark: SparkSession, responses_path: str, out: str) -> DataFrame:
+def stream_rejections(spark: SparkSession, responses_path: str, out: str,
+                      files_per_batch: int | None = None) -> DataFrame:
     """The quarantine (``rejected_records``) kept current as responses land."""
     latest = VersionedTable(spark, f"{out}/latest", _LATEST_DDL)
     quarantine = VersionedTable(spark, f"{out}/quarantine", _REJECT_DDL)
@@ -150,7 +152,7 @@ def stream_rejections(spark: SparkSession, responses_path: str, out: str) -> Dat
         prev = quarantine.read(before=batch_id)
         quarantine.write(_without_units(prev, units).unionByName(X.rejected_records(current)), batch_id)
 
-    _run(response_stream(spark, responses_path), f"{out}/_checkpoints/rejections", handle)
+    _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/rejections", handle)
     return quarantine.read()
 
 
@@ -181,7 +183,8 @@ def _merge_copies(copies: DataFrame) -> DataFrame:
     return C.merge_tracks(p.drop("kind"), a.drop("kind"))
 
 
-def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str) -> DataFrame:
+def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str,
+                           files_per_batch: int | None = None) -> DataFrame:
     """The merged track catalogue (``merge_tracks``) kept current as responses land.
 
     Copies are stored per parent.  A batch replaces the copies of the parents
@@ -202,5 +205,5 @@ def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str) -
         prev_tracks = tracks.read(before=batch_id)
         tracks.write(prev_tracks.join(affected, "id", "left_anti").unionByName(remerged), batch_id)
 
-    _run(response_stream(spark, responses_path), f"{out}/_checkpoints/tracks", handle)
+    _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/tracks", handle)
     return tracks.read()

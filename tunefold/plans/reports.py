@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions.numeric import md5_order_key, round_half_up_ratio
+from tunefold.session import materialize
 from tunefold.sources.tables import Catalogue
 
 DEFAULT_K = 10
@@ -191,7 +192,7 @@ def _first_missing(owner_genres: DataFrame, owners: DataFrame, totals: DataFrame
 
 def all_users_missing_genres(cat: Catalogue, k: int = DEFAULT_K) -> DataFrame:
     """For every listener, the k genres others favour that the listener never plays."""
-    og = _owner_genres(cat, False)
+    og = materialize(_owner_genres(cat, False))  # feeds the totals, the ranking and the skip list
     totals = og.groupBy("genre_name").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     owners = cat.playlists.select("owner_id").distinct()
     first = _first_missing(og, owners, totals, ("genre_name",), k,
@@ -208,7 +209,7 @@ def all_users_track_suggestions(cat: Catalogue, seed: str = DEFAULT_SEED, k: int
     only the first k candidates of each genre can ever be drawn: those are
     computed once per genre and each listener picks among at most k * k rows.
     """
-    og = _owner_genres(cat, True)
+    og = materialize(_owner_genres(cat, True))  # feeds the totals, both candidate sets and the skip list
     totals = og.groupBy("genre_id", "genre_name").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     owners = cat.playlists.select("owner_id").distinct()
     order = (F.desc("occurrences"), F.asc_nulls_last("genre_name"), F.asc_nulls_last("genre_id"))

@@ -61,3 +61,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a job: it is
+    computed once, and a lost executor recomputes from the written copy
+    instead of from the source tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,24 +1,32 @@
-"""Approximate answers that trade a bounded error for a single cheap pass."""
+"""Approximate answers that trade a small, bounded error for one cheap pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (1%).
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size: 2^14 registers, relative standard error about 0.8%.
+SKETCH_LG_K = 14
+
+
+def _pair(a: str, b: str) -> Column:
+    """An unambiguous single value for a pair of ids (length-prefixed concatenation)."""
+    return F.concat(F.length(a).cast("string"), F.lit(":"), F.col(a), F.col(b))
 
 
 def approx_archive_stats(playlist_tracks: DataFrame, track_artists: DataFrame) -> DataFrame:
     """Approximate distinct playlists, tracks, memberships and credited artists.
 
-    One scan of each link table; each count is a mergeable HyperLogLog sketch,
-    so no shuffle of the rows themselves is needed.
+    One scan of each link table with mergeable HyperLogLog sketches (one binary
+    buffer each), so only a few kilobytes per task cross the network and
+    repeated rows cost nothing.  The sketches could be kept and merged with
+    later ones to count a growing archive.
     """
+    est = F.hll_sketch_estimate
     pt = playlist_tracks.agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).alias("playlists"),
-        F.approx_count_distinct("track_id", DISTINCT_RSD).alias("tracks"),
-        F.approx_count_distinct(F.struct("id", "track_id"), DISTINCT_RSD).alias("entries"),
+        est(F.hll_sketch_agg("id", SKETCH_LG_K)).alias("playlists"),
+        est(F.hll_sketch_agg("track_id", SKETCH_LG_K)).alias("tracks"),
+        est(F.hll_sketch_agg(_pair("id", "track_id"), SKETCH_LG_K)).alias("entries"),
     )
-    ta = track_artists.agg(F.approx_count_distinct("artist_id", DISTINCT_RSD).alias("artists"))
+    ta = track_artists.agg(est(F.hll_sketch_agg("artist_id", SKETCH_LG_K)).alias("artists"))
     return pt.crossJoin(ta).select(*[F.col(c).cast("long") for c in ("playlists", "tracks", "entries", "artists")])

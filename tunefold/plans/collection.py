@@ -20,7 +20,6 @@ folder without its manifest is never complete.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +29,10 @@ from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
 from tunefold.plans import catalogue as K
 from tunefold.sources import archive as A
+from tunefold.session import run_concurrently
 from tunefold.sources.tables import SCHEMAS
 
 TABLE_NAMES = tuple(A.ARCHIVE_SCHEMAS)
-# Independent stage outputs written at the same time (each is a distributed job).
-CONCURRENT_WRITES = 6
 
 
 def layout_digest() -> str:
@@ -99,9 +97,8 @@ class _Store:
         The stage's small tables would otherwise run one after the other,
         leaving most executors idle between them.
         """
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            futures = {name: pool.submit(self.parquet, df, *parts, name) for name, df in frames.items()}
-            return {name: f.result() for name, f in futures.items()}
+        return run_concurrently({name: (lambda df=df, name=name: self.parquet(df, *parts, name))
+                                 for name, df in frames.items()})
 
     def rename(self, src: str, dst: str) -> None:
         dst_path = self._Path(dst)
@@ -149,8 +146,7 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
         if not store.done(target):
             A.archive_lines(stored[name], name).write.mode("overwrite").text(target)
 
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        list(pool.map(write_text, TABLE_NAMES))
+    run_concurrently({name: (lambda name=name: write_text(name)) for name in TABLE_NAMES})
     quarantine_out = f"{staging}/quarantine"
     if not store.done(quarantine_out):
         spark.read.parquet(store.path("stage", "records", "quarantine")).write.mode("overwrite").parquet(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # one rename per task output instead of two; safe here because every job writes to a
+    # fresh or staging location and publishes only after the write has succeeded
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
@@ -72,3 +76,18 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Independent writes submitted at the same time; each is still a distributed job.
+CONCURRENT_JOBS = 6
+
+
+def run_concurrently(tasks: dict, workers: int = CONCURRENT_JOBS) -> dict:
+    """Run independent Spark actions from a few threads; returns name -> result.
+
+    A job of many small tables otherwise runs them one after the other and
+    leaves most executors idle in between.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

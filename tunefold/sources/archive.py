@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunefold.functions.text import clean_text, single_line, trim_control
+from tunefold.session import run_concurrently
 
 S, I, L, B, TS = T.StringType(), T.IntegerType(), T.LongType(), T.BooleanType(), T.TimestampType()
 
@@ -87,11 +88,12 @@ def write_archive(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
     Nothing is written when a main table is empty.  Returns table -> folder.
     """
     check_main_tables(tables)
-    out = {}
-    for name, df in tables.items():
-        target = f"{path.rstrip('/')}/{name}.txt"
-        archive_lines(df, name).write.mode("overwrite").text(target)
-        out[name] = target
+    out = {name: f"{path.rstrip('/')}/{name}.txt" for name in tables}
+
+    def writer(name: str):
+        return lambda: archive_lines(tables[name], name).write.mode("overwrite").text(out[name])
+
+    run_concurrently({name: writer(name) for name in tables})
     return out
 
 

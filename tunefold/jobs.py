@@ -71,6 +71,10 @@ def popularity_by_owner(spark: SparkSession, root: str) -> DataFrame:
     return R.popularity_by_owner(_cat(spark, root))
 
 
+def album_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return R.album_completeness(_cat(spark, root))
+
+
 def expected_track_count(spark: SparkSession, root: str) -> DataFrame:
     return R.expected_track_count(_cat(spark, root))
 

@@ -374,6 +374,21 @@ def archive_stats(cat: Catalogue) -> DataFrame:
     return out
 
 
+def album_completeness(cat: Catalogue) -> DataFrame:
+    """Per album: declared track count, tracks held for it, and how many are missing.
+
+    Albums whose track pages were lost during collection show up with
+    ``missing_tracks`` > 0.  Every album row is kept, also with no track held.
+    """
+    held = cat.tracks.groupBy(F.col("album_id").alias("id")).agg(F.count(F.lit(1)).alias("collected_tracks"))
+    return (cat.albums.join(held, "id", "left")
+            .select(F.col("id").alias("album_id"), F.col("name").alias("album_name"),
+                    F.col("tracks").alias("declared_tracks"),
+                    F.coalesce("collected_tracks", F.lit(0)).cast("long").alias("collected_tracks"))
+            .withColumn("missing_tracks",
+                        F.greatest(F.col("declared_tracks") - F.col("collected_tracks"), F.lit(0)).cast("long")))
+
+
 def expected_track_count(cat: Catalogue) -> DataFrame:
     """Plain sum of the albums' declared track counts."""
     return cat.albums.agg(F.sum("tracks").cast("long").alias("expected_tracks"))

@@ -55,14 +55,14 @@ playlists_x AS (
 ptracks_x AS (
   SELECT translate(regexp_replace(coalesce(parent_id, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS playlist_id, page_no, pos, translate(regexp_replace(coalesce(json_extract_string(item, '$.track.id'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS id, translate(regexp_replace(coalesce(json_extract_string(item, '$.track.name'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS name,
          CASE WHEN json_type(item, '$.track.album.id') = 'VARCHAR' THEN translate(regexp_replace(coalesce(json_extract_string(item, '$.track.album.id'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') ELSE '' END AS album_id,
-         TRY_CAST(translate(regexp_replace(coalesce(json_extract_string(item, '$.added_at'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS TIMESTAMPTZ) AS added,
+         timezone('UTC', TRY_CAST(translate(regexp_replace(coalesce(json_extract_string(item, '$.added_at'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS TIMESTAMPTZ)) AS added,
          CAST(trunc(json_extract(item, '$.track.duration_ms')::DOUBLE) AS INTEGER) AS duration_ms, CAST(trunc(json_extract(item, '$.track.track_number')::DOUBLE) AS INTEGER) AS track_number,
          json_extract(item, '$.track.explicit')::BOOLEAN AS explicit, CAST(trunc(json_extract(item, '$.track.popularity')::DOUBLE) AS INTEGER) AS popularity,
          coalesce(list_sort(list_distinct(list_transform(json_extract(item, '$.track.artists[*]'), lambda x: CASE WHEN json_type(x, '$.id') = 'VARCHAR' THEN translate(regexp_replace(coalesce(json_extract_string(x, '$.id'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') END))), []::VARCHAR[]) AS artist_ids
   FROM items WHERE kind = 'playlist_tracks' AND NOT incomplete AND json_type(item) = 'OBJECT' AND json_type(item, '$.added_at') = 'VARCHAR' AND json_type(item, '$.track') = 'OBJECT' AND json_type(item, '$.track.id') = 'VARCHAR' AND json_type(item, '$.track.name') = 'VARCHAR' AND (json_type(item, '$.track.duration_ms') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND trunc(json_extract(item, '$.track.duration_ms')::DOUBLE) BETWEEN -2147483648 AND 2147483647) AND (json_type(item, '$.track.track_number') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND trunc(json_extract(item, '$.track.track_number')::DOUBLE) BETWEEN -2147483648 AND 2147483647) AND (json_type(item, '$.track.popularity') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND trunc(json_extract(item, '$.track.popularity')::DOUBLE) BETWEEN -2147483648 AND 2147483647) AND json_type(item, '$.track.explicit') = 'BOOLEAN' AND json_type(item, '$.track.artists') IN ('NULL', 'ARRAY') AND (json_type(item, '$.track.album') = 'NULL' OR (json_type(item, '$.track.album') = 'OBJECT' AND json_type(item, '$.track.album.id') IN ('NULL', 'VARCHAR')))),
 atracks_x AS (
   SELECT translate(regexp_replace(coalesce(parent_id, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS album_id, page_no, pos, translate(regexp_replace(coalesce(json_extract_string(item, '$.id'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS id, translate(regexp_replace(coalesce(json_extract_string(item, '$.name'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') AS name,
-         CAST(NULL AS TIMESTAMPTZ) AS added, CAST(trunc(json_extract(item, '$.duration_ms')::DOUBLE) AS INTEGER) AS duration_ms,
+         CAST(NULL AS TIMESTAMP) AS added, CAST(trunc(json_extract(item, '$.duration_ms')::DOUBLE) AS INTEGER) AS duration_ms,
          CAST(trunc(json_extract(item, '$.track_number')::DOUBLE) AS INTEGER) AS track_number, json_extract(item, '$.explicit')::BOOLEAN AS explicit,
          CAST(NULL AS INTEGER) AS popularity, coalesce(list_sort(list_distinct(list_transform(json_extract(item, '$.artists[*]'), lambda x: CASE WHEN json_type(x, '$.id') = 'VARCHAR' THEN translate(regexp_replace(coalesce(json_extract_string(x, '$.id'), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '"|', ''':') END))), []::VARCHAR[]) AS artist_ids
   FROM items WHERE kind = 'album_tracks' AND NOT incomplete AND json_type(item) = 'OBJECT' AND json_type(item, '$.id') = 'VARCHAR' AND json_type(item, '$.name') = 'VARCHAR' AND json_type(item, '$.artists') = 'ARRAY' AND (json_type(item, '$.duration_ms') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND trunc(json_extract(item, '$.duration_ms')::DOUBLE) BETWEEN -2147483648 AND 2147483647) AND (json_type(item, '$.track_number') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND trunc(json_extract(item, '$.track_number')::DOUBLE) BETWEEN -2147483648 AND 2147483647) AND json_type(item, '$.explicit') = 'BOOLEAN'),

@@ -3,23 +3,26 @@
 The job runs in stages, and each stage writes its result to the shared folder
 before the next one reads it:
 
-1. ``latest``   - one current copy of every response;
-2. ``records``  - every typed record, and the quarantine of rejected ones;
-3. ``catalogue`` - the fixed-depth catalogue, as the twelve archive tables;
-4. ``archive``  - archive text files and, last, the manifest, in a staging folder;
-5. publish      - the staging folder is renamed to the archive's final path.
+1. ``latest``    - one current copy of every response;
+2. ``items``     - every item of every good page or batch, flattened once;
+3. ``records``   - every typed record, and the quarantine of rejected ones;
+4. ``catalogue`` - the fixed-depth catalogue, as the twelve archive tables;
+5. ``archive``   - archive text files, quarantine and, last, the manifest, in a staging folder;
+6. publish       - the staging folder is renamed to the archive's final path.
 
 Writing each stage cuts the lineage (a lost executor recomputes from the last
 written stage, not from the raw responses) and is the saved progress of a
-restart: a stage whose folders all carry Spark's ``_SUCCESS`` marker is
-reused; one without is rewritten with ``overwrite``, so no row is written
-twice.  A reader sees the archive only after the final rename, and an archive
-folder without its manifest is never complete.
+restart.  Every write goes to a new attempt folder; a stage output is used
+only from an attempt that carries Spark's ``_SUCCESS`` marker, so a write cut
+short is ignored (nothing is ever deleted) and no row is read twice.  A
+reader sees the archive only after the final rename, and an archive folder
+without its manifest is never complete.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +88,27 @@ class _Store:
     def done(self, path: str) -> bool:
         return self.exists(f"{path}/_SUCCESS")
 
+    def completed(self, path: str) -> str | None:
+        """A complete attempt folder under ``path``, if any."""
+        base = self._Path(path)
+        if not self._fs.exists(base):
+            return None
+        for st in sorted(self._fs.listStatus(base), key=lambda st: st.getPath().getName()):
+            name = st.getPath().getName()
+            if name.startswith("attempt-") and self.done(st.getPath().toString()):
+                return st.getPath().toString()
+        return None
+
+    def new_attempt(self, path: str) -> str:
+        return f"{path}/attempt-{uuid.uuid4().hex[:12]}"
+
     def parquet(self, df: DataFrame, *parts: str) -> DataFrame:
         p = self.path(*parts)
-        if not self.done(p):
-            df.write.mode("overwrite").parquet(p)
-        return self.spark.read.schema(df.schema).parquet(p)
+        attempt = self.completed(p)
+        if attempt is None:
+            attempt = self.new_attempt(p)
+            df.write.mode("errorifexists").parquet(attempt)
+        return self.spark.read.schema(df.schema).parquet(attempt)
 
     def parquet_many(self, frames: dict[str, DataFrame], *parts: str) -> dict[str, DataFrame]:
         """Write independent frames as concurrent Spark jobs; each job still runs distributed.
@@ -139,21 +158,17 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
         return final  # a finished run: nothing to do
 
     stored = stage_catalogue(spark, responses, work, per_user, min_size, max_size)
-    staging = store.path("stage", "archive")
+    # the archive text is cheap to render from the stored catalogue: each attempt starts afresh
+    staging = store.new_attempt(store.path("stage", "archive"))
 
     def write_text(name: str) -> None:
-        target = f"{staging}/music_data/{name}.txt"
-        if not store.done(target):
-            A.archive_lines(stored[name], name).write.mode("overwrite").text(target)
+        A.archive_lines(stored[name], name).write.mode("errorifexists").text(f"{staging}/music_data/{name}.txt")
 
     run_concurrently({name: (lambda name=name: write_text(name)) for name in TABLE_NAMES})
-    quarantine_out = f"{staging}/quarantine"
-    if not store.done(quarantine_out):
-        spark.read.parquet(store.path("stage", "records", "quarantine")).write.mode("overwrite").parquet(
-            quarantine_out)
-    manifest_out = f"{staging}/manifest"
-    if not store.done(manifest_out):
-        manifest_frame(stored, responses, per_user, min_size, max_size).write.mode("overwrite").json(manifest_out)
+    quarantine = store.completed(store.path("stage", "records", "quarantine"))
+    spark.read.parquet(quarantine).write.mode("errorifexists").parquet(f"{staging}/quarantine")
+    manifest_frame(stored, responses, per_user, min_size, max_size).write.mode("errorifexists").json(
+        f"{staging}/manifest")
     store.rename(staging, final)
     return final
 

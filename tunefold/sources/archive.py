@@ -83,15 +83,17 @@ def check_main_tables(tables: dict[str, DataFrame]) -> None:
 
 
 def write_archive(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
-    """Write each table as ``<path>/<table>.txt`` (a folder of text parts), overwriting.
+    """Write each table as ``<path>/<table>.txt`` (a folder of text parts) into a new archive folder.
 
-    Nothing is written when a main table is empty.  Returns table -> folder.
+    Nothing is written when a main table is empty.  Existing files are never
+    replaced (the write fails instead): a newer archive goes to a new folder
+    and supersedes the older one.  Returns table -> folder.
     """
     check_main_tables(tables)
     out = {name: f"{path.rstrip('/')}/{name}.txt" for name in tables}
 
     def writer(name: str):
-        return lambda: archive_lines(tables[name], name).write.mode("overwrite").text(out[name])
+        return lambda: archive_lines(tables[name], name).write.mode("errorifexists").text(out[name])
 
     run_concurrently({name: writer(name) for name in tables})
     return out

@@ -3,8 +3,9 @@
 Responses are read as a file stream.  Results are kept as versioned Parquet
 tables under one output folder: micro-batch ``b`` writes version ``v=b`` from
 version ``v<b`` and the batch's rows.  A batch that is re-run after a failure
-(Spark replays an uncommitted batch with the same id) overwrites its own
-version, so restarting from the checkpoint neither loses nor duplicates rows.
+(Spark replays an uncommitted batch with the same id) writes a new attempt of
+its own version, computed from the same earlier version, so restarting from
+the checkpoint neither loses nor duplicates rows; nothing is ever deleted.
 
 Lateness never drops data: there is no watermark.  Quarantine and track
 catalogue are maintained per parent (kind, parent_id): a micro-batch
@@ -15,6 +16,8 @@ its missing page lands and loses its items again if a later copy fails.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,26 +38,31 @@ class VersionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[int]:
+    def _complete(self) -> dict[int, str]:
+        """version -> one complete attempt folder of it (all attempts of a version are equal)."""
         base = self._Path(self.path)
         if not self._fs.exists(base):
-            return []
-        out = []
-        for st in self._fs.listStatus(base):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+            return {}
+        out = {}
+        for vs in self._fs.listStatus(base):
+            name = vs.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            for at in sorted(self._fs.listStatus(vs.getPath()), key=lambda st: st.getPath().getName()):
+                if self._fs.exists(self._Path(at.getPath(), "_SUCCESS")):
+                    out[int(name[2:])] = at.getPath().toString()
+                    break
+        return out
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` if given); empty if none."""
-        vs = [v for v in self._versions() if before is None or v < before]
-        if not vs:
+        done = {v: p for v, p in self._complete().items() if before is None or v < before}
+        if not done:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
+        return self.spark.read.schema(self.schema).parquet(done[max(done)])
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        df.write.mode("errorifexists").parquet(f"{self.path}/v={version}/a={uuid.uuid4().hex[:12]}")
 
 
 def _schema_ddl(df: DataFrame) -> str:

@@ -10,10 +10,26 @@ Sink jobs write under a fresh folder below the session's shared
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunefold.functions.text import clean_text as _clean
+from tunefold.operators import accounts as AC
+from tunefold.operators import curate as C
+from tunefold.operators import extract as X
+from tunefold.operators import responses as RS
+from tunefold.operators import sketches as SK
+from tunefold.plans import catalogue as K
+from tunefold.plans import collection as CO
 from tunefold.plans import reports as R
-from tunefold.sources.tables import Catalogue
+from tunefold.plans import storage as ST
+from tunefold.session import fresh_dir, shared_root
+from tunefold.sources import warehouse as W
+from tunefold.sources.tables import Catalogue, read_table
+from tunefold.streaming import jobs as SJ
 
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
@@ -101,16 +117,6 @@ def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landed responses
 
-from pyspark.sql import functions as F
-
-from tunefold.functions.text import clean_text as _clean
-from tunefold.operators import curate as C
-from tunefold.operators import extract as X
-from tunefold.operators import normalise as N
-from tunefold.operators import responses as RS
-from tunefold.plans import catalogue as K
-from tunefold.sources.tables import read_table
-
 
 def _responses_path(root: str) -> str:
     return f"{root.rstrip('/')}/api_responses.parquet"
@@ -214,12 +220,10 @@ def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The catalogue tables of the landed responses, computed in written stages."""
-    from tunefold.plans import collection as CO
     return CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "catalogue"))
 
 
 def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    from tunefold.plans import collection as CO
     return CO.catalogue_entities(_staged(spark, root))
 
 
@@ -254,12 +258,6 @@ def album_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- accounts
 
-from tunefold.operators import accounts as AC
-from tunefold.operators import sketches as SK
-from tunefold.plans import reports as _R
-from tunefold.plans import storage as ST
-from tunefold.session import fresh_dir
-
 
 def _roster(spark: SparkSession, root: str) -> DataFrame:
     return AC.account_roster(_cat(spark, root).owners)
@@ -307,8 +305,8 @@ def approx_archive_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_genres(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
-    return _R.genre_occurrences(cat, None).orderBy(
-        F.desc("occurrences"), F.asc_nulls_last("genre_name")).limit(_R.DEFAULT_K)
+    return R.genre_occurrences(cat, None).orderBy(
+        F.desc("occurrences"), F.asc_nulls_last("genre_name")).limit(R.DEFAULT_K)
 
 
 # ---------------------------------------------------------------- archive and warehouse
@@ -322,7 +320,6 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _database() -> str:
-    import uuid
     return f"music_{uuid.uuid4().hex[:10]}"
 
 
@@ -341,7 +338,6 @@ def bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    from tunefold.sources import warehouse as W
     return W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), _database(),
                               fresh_dir(spark, "warehouse"))
 
@@ -354,8 +350,6 @@ def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collection
 
-from tunefold.plans import collection as CO
-
 
 def collect_archive(spark: SparkSession, root: str) -> DataFrame:
     archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
@@ -364,8 +358,6 @@ def collect_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def _resume_dir(spark: SparkSession, root: str) -> str:
     """A work folder fixed by the input and the parameters, so a restart finds its progress."""
-    import hashlib
-    from tunefold.session import shared_root
     key = hashlib.md5(f"{_responses_path(root)}|{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|"
                       f"{C.DEFAULT_MAX_SIZE}|{CO.FORMAT_VERSION}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/collect-resumable-{key}"
@@ -383,8 +375,6 @@ def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- continuous jobs
 
-from tunefold.streaming import jobs as SJ
-
 
 def stream_crawl_health(spark: SparkSession, root: str) -> DataFrame:
     return SJ.stream_crawl_health(spark, _responses_path(root), fresh_dir(spark, "stream"))

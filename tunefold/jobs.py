@@ -91,6 +91,14 @@ def album_completeness(spark: SparkSession, root: str) -> DataFrame:
     return R.album_completeness(_cat(spark, root))
 
 
+def genre_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return R.genre_coverage(_cat(spark, root))
+
+
+def owner_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    return R.owner_name_changes(_cat(spark, root))
+
+
 def expected_track_count(spark: SparkSession, root: str) -> DataFrame:
     return R.expected_track_count(_cat(spark, root))
 

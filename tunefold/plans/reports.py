@@ -389,6 +389,36 @@ def album_completeness(cat: Catalogue) -> DataFrame:
                         F.greatest(F.col("declared_tracks") - F.col("collected_tracks"), F.lit(0)).cast("long")))
 
 
+def genre_coverage(cat: Catalogue) -> DataFrame:
+    """How much of the catalogue and of the listening reaches at least one genre.
+
+    One row: artists, artists with a genre of the dictionary, playlist entries,
+    and entries whose track has an artist with such a genre.  Entries are
+    counted per track first, so a hit track costs one row, not one per entry.
+    """
+    genre_artists = (cat.artist_genres.join(cat.genres.select(F.col("id").alias("genre_id")), "genre_id", "left_semi")
+                     .select(F.col("id").alias("artist_id")).distinct())
+    genre_tracks = (cat.track_artists.join(genre_artists, "artist_id", "left_semi")
+                    .select(F.col("id").alias("track_id")).distinct())
+    per_track = _entries_per_track(cat.playlists, cat.playlist_tracks, None)
+    entries = per_track.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("entries"))
+    covered = (per_track.join(genre_tracks, "track_id", "left_semi")
+               .agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("entries_with_genre")))
+    artists = cat.artists.agg(F.count_distinct("id").alias("artists"))
+    with_genre = (cat.artists.select("id").join(genre_artists.withColumnRenamed("artist_id", "id"), "id", "left_semi")
+                  .agg(F.count_distinct("id").alias("artists_with_genre")))
+    return (artists.crossJoin(with_genre).crossJoin(entries).crossJoin(covered)  # one-row aggregates
+            .select("artists", "artists_with_genre", "entries", "entries_with_genre"))
+
+
+def owner_name_changes(cat: Catalogue) -> DataFrame:
+    """Owner ids seen under more than one display name, with the names in code-point order."""
+    return (cat.owners.groupBy(F.col("id").alias("owner_id"))
+            .agg(F.array_sort(F.collect_set("name")).alias("names"))  # names of one owner: a handful
+            .withColumn("n_names", F.size("names"))
+            .filter(F.col("n_names") > 1))
+
+
 def expected_track_count(cat: Catalogue) -> DataFrame:
     """Plain sum of the albums' declared track counts."""
     return cat.albums.agg(F.sum("tracks").cast("long").alias("expected_tracks"))

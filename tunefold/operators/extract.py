@@ -113,7 +113,7 @@ def _field_ok(i: int, r: Required) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _with_verdict(items: DataFrame, spec: tuple[Required, ...]) -> DataFrame:
+def _with_reason(items: DataFrame, spec: tuple[Required, ...]) -> DataFrame:
     """Add ``reason``: NULL for a valid record, else 'bad: <fields>' ('bad: item' for a null record).
 
     Fields are listed in the order of ``spec``; a field under a failed parent
@@ -161,7 +161,7 @@ def _genres_of(path: str) -> Column:
 def _valid(items: DataFrame, kind: str) -> DataFrame:
     """Valid records of one kind (complete parents only), with their type columns."""
     mine = items.filter((F.col("kind") == kind) & ~F.col("incomplete"))
-    return _with_verdict(mine, SPECS[kind]).filter(F.col("reason").isNull())
+    return _with_reason(mine, SPECS[kind]).filter(F.col("reason").isNull())
 
 
 # ---------------------------------------------------------------- per record kind
@@ -246,7 +246,7 @@ def rejected_records(latest: DataFrame, items: DataFrame | None = None) -> DataF
              .withColumn("reason", F.lit("incomplete parent"))]
     for kind, spec in SPECS.items():
         mine = items.filter((F.col("kind") == kind) & ~F.col("incomplete"))
-        bad = _with_verdict(mine, spec).filter(F.col("reason").isNotNull())
+        bad = _with_reason(mine, spec).filter(F.col("reason").isNotNull())
         parts.append(bad.select("kind", "parent_id", "page_no", "pos", "reason"))
     out = parts[0]
     for p in parts[1:]:

@@ -36,10 +36,6 @@ def _is(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def is_present(v: Column) -> Column:
-    """The key exists (its value may be JSON null)."""
-    return v.isNotNull()
-
 
 def is_json_null(v: Column) -> Column:
     return _is(F.is_variant_null(v))
@@ -61,17 +57,8 @@ def is_array(v: Column) -> Column:
     return _is(json_type(v).startswith("ARRAY"))
 
 
-def is_object(v: Column) -> Column:
-    return _is(json_type(v).startswith("OBJECT"))
-
-
-def as_string(v: Column) -> Column:
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def as_boolean(v: Column) -> Column:
-    return F.when(is_boolean(v), F.try_variant_get(v, "$", "boolean"))
-
 
 def as_int(v: Column) -> Column:
     """A JSON number truncated toward zero; NULL when not a number or outside the INT range."""
@@ -80,12 +67,6 @@ def as_int(v: Column) -> Column:
     return F.when(is_number(v) & _is(in_range), d.cast("int"))
 
 
-def is_int(v: Column) -> Column:
-    return as_int(v).isNotNull()
-
-
-def as_array(v: Column) -> Column:
-    return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
 
 
 def to_text(v: Column) -> Column:

@@ -25,11 +25,6 @@ def clean_text(col: Column | str) -> Column:
     return F.translate(trim_control(F.coalesce(c, F.lit(""))), '"|', "':")
 
 
-def clean_text_keep_null(col: Column | str) -> Column:
-    """``clean_text`` that leaves NULL as NULL (used where NULL still means 'absent')."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), clean_text(c))
-
 
 def single_line(col: Column) -> Column:
     """Replace inner carriage returns and line feeds by a space."""

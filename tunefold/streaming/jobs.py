@@ -65,9 +65,6 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/v={version}/a={uuid.uuid4().hex[:12]}")
 
 
-def _schema_ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
 
 def _without_units(df: DataFrame, units: DataFrame) -> DataFrame:
     u = units.select(*[F.col(k).alias(f"_u_{k}") for k in UNIT])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import responses
+from tunefold.functions.text import instant
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
@@ -126,3 +127,19 @@ def test_extracted_playlists_keep_the_later_fetch(spark):
     got = X.extract_playlists(RS.all_items(RS.latest_responses(landed))).select("name").collect()
     assert [r.name for r in got] == ["new"]
     assert F is not None
+
+
+def test_numbering_stays_dense_over_many_files_and_ranges(spark, tmp_path):
+    path = str(tmp_path / "pending")
+    spark.range(50_003).select(F.lit("album").alias("entity"), F.md5(F.col("id").cast("string")).alias("id")).repartition(7).write.parquet(path)
+    pending = spark.read.parquet(path)
+    sizes = C.batch_ids(pending).groupBy("n_ids").count().collect()
+    assert {r["n_ids"]: r["count"] for r in sizes} == {20: 2500, 3: 1}
+    genres = C.number_genres(pending.select(F.col("id").alias("name")))
+    assert genres.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()[:] == (1, 50_003, 50_003)
+
+
+def test_added_times_must_be_full_instants(spark):
+    given = ["2025-05-01T10:00:00Z", "2025-05-01T10:00:00.5+02:00", "2019", "12:30:00", "2025-05-01", "", None]
+    rows = spark.createDataFrame([(t,) for t in given], "t string").select(instant(F.col("t")).cast("string")).collect()
+    assert [r[0] for r in rows] == ["2025-05-01 10:00:00", "2025-05-01 08:00:00.5", None, None, None, None, None]

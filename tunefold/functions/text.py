@@ -29,3 +29,14 @@ def clean_text(col: Column | str) -> Column:
 def single_line(col: Column) -> Column:
     """Replace inner carriage returns and line feeds by a space."""
     return F.regexp_replace(col, "[\r\n]", " ")
+
+
+INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+
+
+def instant(col: Column) -> Column:
+    """A full ISO-8601 instant as a timestamp, NULL for any other text.
+
+    The cast alone would also take a bare year or a time of today.
+    """
+    return F.when(col.rlike(INSTANT), col.try_cast("timestamp"))

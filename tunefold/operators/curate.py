@@ -15,6 +15,7 @@ from tunefold.functions import json as J
 from tunefold.functions.text import clean_text
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
+from tunefold.session import materialize
 
 DEFAULT_PER_USER, DEFAULT_MIN_SIZE, DEFAULT_MAX_SIZE = 12, 5, 50
 TRACK_COLUMNS = ("id", "name", "album_id", "added", "duration_ms", "track_number", "explicit", "popularity")
@@ -32,10 +33,12 @@ def dense_index(df: DataFrame, order_col: str, partitions: int | None = None) ->
 
     Rows are range-partitioned on the column, numbered inside each range, and
     each range is shifted by the row count of the ranges before it.  Only one
-    row per range is ever gathered (to compute the offsets).
+    row per range is ever gathered (to compute the offsets).  The partitioned
+    rows are written once: range bounds come from a sample, and a second
+    evaluation could draw other bounds for the counts than for the numbers.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

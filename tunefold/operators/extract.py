@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.functions import json as J
-from tunefold.functions.text import clean_text, trim_control
+from tunefold.functions.text import clean_text, instant, trim_control
 from tunefold.operators import responses as RS
 
 STRING, NUMBER, BOOLEAN, OBJECT, ARRAY, PRESENT = "string", "number", "boolean", "object", "array", "present"
@@ -196,7 +196,7 @@ def extract_playlist_tracks(items: DataFrame) -> DataFrame:
         clean_text(F.col("parent_id")).alias("playlist_id"), "page_no", "pos",
         _s("$.track.id").alias("id"), _s("$.track.name").alias("name"),
         F.coalesce(album_id, F.lit("")).alias("album_id"),
-        _s("$.added_at").try_cast("timestamp").alias("added"),
+        instant(_s("$.added_at")).alias("added"),
         _int(PLAYLIST_TRACK, "track.duration_ms").alias("duration_ms"),
         _int(PLAYLIST_TRACK, "track.track_number").alias("track_number"),
         _b("$.track.explicit").alias("explicit"), _int(PLAYLIST_TRACK, "track.popularity").alias("popularity"),

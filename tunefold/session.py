@@ -7,6 +7,7 @@ Jobs never create their own session on a cluster: the caller passes one.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -45,8 +46,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage all executors see.  Only when it is
-    unset (a local run or a test) is a local folder made and registered.
+    On a cluster this must be set to storage all executors see, and it is an
+    error if it is not.  Only a local session gets a folder of this machine.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,6 +58,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tunefold-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -57,7 +57,7 @@ def _render(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.coalesce(F.when(col, F.lit("true")).otherwise(F.lit("false")), F.lit(""))
     if isinstance(dtype, T.TimestampType):
-        text = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss'Z'")  # session time zone is UTC
+        text = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
         return F.concat(F.lit('"'), F.coalesce(text, F.lit("")), F.lit('"'))
     raise TypeError(dtype)
 

@@ -56,28 +56,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-# Column each table is joined on first in the reports.  De-duplicating a table
-# hash-partitioned on that key leaves it partitioned for the join (or for the
-# per-track aggregate it meets), so the distinct costs no extra shuffle.
-JOIN_KEY = {
-    "playlists": "id", "playlist_tracks": "id", "tracks": "id", "track_artists": "id",
-    "artist_genres": "id", "albums": "id", "artists": "id", "owners": "id", "album_artists": "id",
-}
+# Tables that may hold a row twice; in all others every row is there once.
+REPEATING = ("playlists", "playlist_tracks", "track_artists")
 
 
 def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table as its set of distinct rows.
-
-    Stored tables may hold a row twice; every report counts a row once.  The
-    rows are hash-partitioned on the table's join key before de-duplication
-    (one partition holds all copies of a row), so the following join on that
-    key reuses the partitioning.  No key of these tables is hot: the one
-    skewed key (a hit track) is a join key only after entries have been
-    pre-counted per track.
+    """The table with every row once.
+
+    Only the tables that may repeat rows are de-duplicated, on whole rows, so
+    no key is hot there. What follows, a join on a hit track for one, then has
+    a shuffle of its own, which adaptive execution can split.
     """
     df = read_table(spark, root, name)
-    key = JOIN_KEY.get(name)
-    return (df.repartition(key) if key else df).distinct()
+    return df.distinct() if name in REPEATING else df
 
 
 @dataclass

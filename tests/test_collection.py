@@ -6,10 +6,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tunefold import jobs
 from tunefold.plans import catalogue as K
 from tunefold.plans import collection as CO
 from tunefold.operators import responses as RS
 from tunefold.sources import archive as A
+from tunefold.sources.tables import read_table
 
 
 def _counts(spark, archive):
@@ -54,3 +56,13 @@ def test_empty_main_table_publishes_nothing(spark, sf001):
         CO.run_collection(spark, no_artists, work)
     assert not os.path.exists(os.path.join(work, "archive"))
     assert not os.path.exists(os.path.join(work, "stage", "archive"))
+
+
+def test_resuming_notices_responses_landed_since(spark, sf001, tmp_path):
+    stored = read_table(spark, sf001, "api_responses")
+    path = str(tmp_path / "api_responses.parquet")
+    stored.where("page_no = 0").write.parquet(path)
+    before = jobs._resume_dir(spark, str(tmp_path))
+    assert jobs._resume_dir(spark, str(tmp_path)) == before
+    stored.where("page_no > 0").write.mode("append").parquet(path)
+    assert jobs._resume_dir(spark, str(tmp_path)) != before

@@ -365,8 +365,15 @@ def collect_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resume_dir(spark: SparkSession, root: str) -> str:
-    """A work folder fixed by the input and the parameters, so a restart finds its progress."""
-    key = hashlib.md5(f"{_responses_path(root)}|{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|"
+    """A work folder fixed by the input files and the parameters.
+
+    A restart finds its progress there; once responses are added or replaced
+    the folder is another, and the collection starts anew.
+    """
+    files = spark.read.parquet(_responses_path(root)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    key = hashlib.md5(f"{_responses_path(root)}|{state[0]}|{state[1]}|{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|"
                       f"{C.DEFAULT_MAX_SIZE}|{CO.FORMAT_VERSION}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/collect-resumable-{key}"
 

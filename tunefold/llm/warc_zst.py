@@ -103,7 +103,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     row with the latter becomes a revisit without payload. Only archives in
     the returned table are complete: a task that failed may leave others.
     """
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS).select(F.substring("html", 1, SAMPLE_CHARS))
+    chosen = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS).select("page_id").collect()
+    sample = pages.where(F.col("page_id").isin([r[0] for r in chosen])).where("html is not null").select(F.substring("html", 1, SAMPLE_CHARS))
     dictionary = train_dictionary([r[0].encode() for r in sample.collect()])
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunefold.functions.text import clean_text
+from tunefold.plans import collection as CO
+from tunefold.plans import reports as R
 from tunefold.plans import storage as ST
 from tunefold.sources import archive as A
 from tunefold.sources import warehouse as W
@@ -97,3 +99,19 @@ def test_columnar_tables_are_typed_and_commented(spark, sf001):
     cols = spark.catalog.listColumns(f"{db}.track")
     assert {c.name: c.dataType for c in cols}["added"] == "timestamp"
     assert all(c.description for c in cols)
+
+
+def test_reports_read_a_collected_archive_from_the_warehouse(spark, sf001):
+    work, db = _fresh("wh-"), f"t_{uuid.uuid4().hex[:8]}"
+    responses = CO.read_responses(spark, f"{sf001}/api_responses.parquet")
+    archive = CO.run_collection(spark, responses, f"{work}/collect")
+    loaded = W.load_archive(spark, f"{archive}/music_data", db, f"{work}/warehouse")
+    assert sorted(loaded.collect()) == sorted(CO.archive_row_counts(spark, archive).collect())
+    stored = W.warehouse_catalogue(spark, db)
+    texts = Catalogue(spark, "", {n: A.read_archive(spark, f"{archive}/music_data/{t}.txt", t)
+                                  for n, t in W.CATALOGUE_NAMES.items()})
+    owner = R.busiest_owner(stored.playlists)
+    report = R.user_top_playlists(stored, owner)
+    assert report.collect() == R.user_top_playlists(texts, owner).collect() != []
+    files = stored.playlists.filter(F.col("owner_id") == owner).inputFiles()
+    assert files and all(f"owner_id={owner}" in f for f in files)

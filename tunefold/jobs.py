@@ -138,6 +138,11 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
     return RS.all_items(_latest(spark, root))
 
 
+def _written_items(spark: SparkSession, root: str) -> DataFrame:
+    """The flattened items as a written copy, for jobs that branch: responses are parsed once."""
+    return _write_then_read(_items(spark, root), "items")
+
+
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root)
 
@@ -180,7 +185,8 @@ def extract_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
-    return X.rejected_records(_latest(spark, root))
+    latest = _write_then_read(_latest(spark, root), "latest")
+    return X.rejected_records(latest, _write_then_read(RS.all_items(latest), "items"))
 
 
 def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -188,12 +194,12 @@ def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_playlists(spark: SparkSession, root: str) -> DataFrame:
-    items = _items(spark, root)
+    items = _written_items(spark, root)
     return C.select_playlists(X.owned_playlist_ids(items), X.extract_playlists(items))
 
 
 def drop_empty_playlists(spark: SparkSession, root: str) -> DataFrame:
-    items = _items(spark, root)
+    items = _written_items(spark, root)
     playlists = X.extract_playlists(items)
     selected = C.select_playlists(X.owned_playlist_ids(items), playlists)
     return C.drop_empty_playlists(selected, playlists, X.extract_playlist_tracks(items))
@@ -205,7 +211,7 @@ def dedup_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_tracks(spark: SparkSession, root: str) -> DataFrame:
-    items = _items(spark, root)
+    items = _written_items(spark, root)
     return C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
 
 
@@ -223,7 +229,7 @@ def batch_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return C.genre_dictionary(_items(spark, root))
+    return C.genre_dictionary(_written_items(spark, root))
 
 
 def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -350,8 +356,20 @@ def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
                               fresh_dir(spark, "warehouse"))
 
 
+def collected_top_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the landed responses, load the archive into the warehouse, and report from there.
+
+    Gives the busiest listener's playlists by popularity, read from that owner's partition.
+    """
+    archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
+    database = _database()
+    W.load_archive(spark, f"{archive}/music_data", database, fresh_dir(spark, "warehouse"))
+    cat = W.warehouse_catalogue(spark, database)
+    return R.user_top_playlists(cat, R.busiest_owner(cat.playlists))
+
+
 def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
-    items = _items(spark, root)
+    items = _written_items(spark, root)
     merged = C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
     return _write_then_read(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
 

@@ -278,11 +278,12 @@ def user_top_playlists(cat: Catalogue, user_id: str = "", k: int = DEFAULT_K) ->
 
     An empty ``user_id`` ranks every playlist; otherwise only that owner's.
     """
-    pl = cat.playlists
+    pl, entries = cat.playlists, cat.playlist_tracks.select("id", "track_id")
     if user_id != "":
         pl = pl.filter(F.col("owner_id") == F.lit(user_id))
+        entries = entries.join(pl.select("id"), "id", "left_semi")  # popularity of this owner's entries only
     pop = cat.tracks.filter(F.col("popularity") > 0).select(F.col("id").alias("track_id"), "popularity")
-    per_playlist = (cat.playlist_tracks.select("id", "track_id").join(pop, "track_id")
+    per_playlist = (entries.join(pop, "track_id")
                     .groupBy("id").agg(F.sum("popularity").alias("s"), F.count(F.lit(1)).alias("n")))
     per_name = (pl.select("id", F.col("name").alias("playlist_name"), "owner_id")
                 .join(per_playlist, "id")
@@ -332,11 +333,13 @@ def owner_summary(cat: Catalogue) -> DataFrame:
 
 def _album_length_stats(cat: Catalogue) -> DataFrame:
     al = cat.albums.select(F.col("id").alias("album_id"), F.col("name").alias("album_name"))
-    tr = cat.tracks.select("album_id", F.col("duration_ms").cast("long").alias("ms"))
-    ms = F.col("ms").cast("decimal(38,0)")
-    g = (tr.join(al, "album_id").groupBy("album_name").agg(
-        F.count("ms").alias("n"), F.sum(ms).alias("s1"), F.sum(ms * ms).alias("s2"),
-        F.avg("ms").alias("mean_ms")))
+    ms = F.col("duration_ms").cast("decimal(38,0)")
+    # summed per album first: the many tracks of unknown album are one row when albums are joined
+    per_album = cat.tracks.groupBy("album_id").agg(
+        F.count("duration_ms").alias("n"), F.sum(ms).alias("s1"), F.sum(ms * ms).alias("s2"))
+    g = (per_album.join(al, "album_id").groupBy("album_name")
+         .agg(*[F.sum(c).alias(c) for c in ("n", "s1", "s2")])
+         .withColumn("mean_ms", F.try_divide(F.col("s1").cast("double"), F.col("n"))))
     n = F.col("n").cast("decimal(38,0)")
     var_num = (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("decimal(38,0)")
     var_den = (n * (n - 1) * F.lit(1000000)).cast("decimal(38,0)")
@@ -448,12 +451,13 @@ def unresolved_references(cat: Catalogue) -> DataFrame:
         refs = getattr(cat, table).select(F.col(col).alias("ref"))
         if (table, col) == ("tracks", "album_id"):
             refs = refs.filter(F.col("ref") != "")
-        targets = getattr(cat, target).select(F.col(tcol).alias("ref")).distinct()
-        rows = refs.agg(F.count(F.lit(1)).alias("rows"))
-        dangling = refs.join(targets, "ref", "left_anti").agg(
-            F.count(F.lit(1)).alias("dangling_rows"), F.count_distinct("ref").alias("dangling_ids"))
-        part = rows.crossJoin(dangling).select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-            "rows", "dangling_rows", "dangling_ids")
+        per_ref = refs.groupBy("ref").agg(F.count(F.lit(1)).alias("w"))  # a hit track is one row from here on
+        targets = getattr(cat, target).select(F.col(tcol).alias("target")).distinct()
+        lost = F.col("target").isNull()
+        part = per_ref.join(targets, F.col("ref") == F.col("target"), "left").agg(
+            F.coalesce(F.sum("w"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(lost, F.col("w"))), F.lit(0)).alias("dangling_rows"),
+            F.count(F.when(lost, F.col("ref"))).alias("dangling_ids"),
+        ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "rows", "dangling_rows", "dangling_ids")
         out = part if out is None else out.unionByName(part)
     return out

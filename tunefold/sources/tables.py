@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Tables that may hold a row twice; in all others every row is there once.
-REPEATING = ("playlists", "playlist_tracks", "track_artists")
+REPEATING = ("playlists", "playlist_tracks", "track_artists", "owners", "artist_genres")
 
 
 def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -305,8 +305,7 @@ def account_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return _write_then_read(AC.account_maintenance(_account_requests(spark, root), _roster(spark, root)),
-                            "accounts")
+    return AC.maintain_accounts(_account_requests(spark, root), _roster(spark, root), fresh_dir(spark, "accounts"))
 
 
 # ---------------------------------------------------------------- sketches

@@ -45,21 +45,10 @@ def is_string(v: Column) -> Column:
     return _is(json_type(v) == "STRING")
 
 
-def is_boolean(v: Column) -> Column:
-    return _is(json_type(v) == "BOOLEAN")
-
-
 def is_number(v: Column) -> Column:
     return _is(json_type(v).rlike(_NUMBER_TYPES))
 
 
-def is_array(v: Column) -> Column:
-    return _is(json_type(v).startswith("ARRAY"))
-
-
-
-
-
 def as_int(v: Column) -> Column:
     """A JSON number truncated toward zero; NULL when not a number or outside the INT range."""
     d = F.try_variant_get(v, "$", "double")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,17 @@ from tunefold.functions.text import clean_text as _clean
 from tunefold.operators import accounts as AC
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
+from tunefold.operators import normalise as N
+from tunefold.operators import recordings as RC
 from tunefold.operators import responses as RS
 from tunefold.operators import sketches as SK
 from tunefold.plans import catalogue as K
 from tunefold.plans import collection as CO
+from tunefold.plans import merge as M
+from tunefold.plans import refetch as RF
 from tunefold.plans import reports as R
 from tunefold.plans import storage as ST
-from tunefold.session import fresh_dir, shared_root
+from tunefold.session import fresh_dir, run_concurrently, shared_root, written
 from tunefold.sources import warehouse as W
 from tunefold.sources.tables import Catalogue, read_table
 from tunefold.streaming import jobs as SJ
@@ -115,6 +120,16 @@ def all_users_track_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return R.all_users_track_suggestions(_cat(spark, root))
 
 
+def taste_matches(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return R.taste_matches(cat, R.busiest_owner(cat.playlists))
+
+
+def recording_groups(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return RC.recording_groups(cat.tracks, cat.track_artists)
+
+
 def owner_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.owner_summary(_cat(spark, root))
 
@@ -140,7 +155,7 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
 
 def _written_items(spark: SparkSession, root: str) -> DataFrame:
     """The flattened items as a written copy, for jobs that branch: responses are parsed once."""
-    return _write_then_read(_items(spark, root), "items")
+    return written(_items(spark, root), "items")
 
 
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -185,8 +200,8 @@ def extract_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
-    latest = _write_then_read(_latest(spark, root), "latest")
-    return X.rejected_records(latest, _write_then_read(RS.all_items(latest), "items"))
+    latest = written(_latest(spark, root), "latest")
+    return X.rejected_records(latest, written(RS.all_items(latest), "items"))
 
 
 def owned_playlist_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -232,37 +247,52 @@ def genre_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return C.genre_dictionary(_written_items(spark, root))
 
 
-def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The catalogue tables of the landed responses, computed in written stages."""
-    return CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "catalogue"))
+def _collected(spark: SparkSession, root: str) -> K.CollectedCatalogue:
+    """The catalogue of the landed responses; each job computes only the tables that it returns."""
+    return K.build_catalogue_from(K.extract_records(_written_items(spark, root)))
 
 
 def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return CO.catalogue_entities(_staged(spark, root))
+    return _collected(spark, root).entities()
 
 
 def entity_tables(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["track"]
+    """Write the album, artist, playlist and track tables; return the tracks."""
+    found = _collected(spark, root)
+    tables = {"album": N.album_table(found.albums), "artist": N.artist_table(found.artists),
+              "playlist": N.playlist_table(found.playlists), "track": N.track_table(found.tracks)}
+    return run_concurrently({name: partial(written, df, name) for name, df in tables.items()})["track"]
 
 
 def owner_table(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["owner"]
+    return N.owner_table(_collected(spark, root).playlists)
 
 
 def playlist_membership(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["playlist_tracks"]
+    return N.playlist_membership(_collected(spark, root).playlist_tracks)
 
 
 def album_artist_links(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["album_artists"]
+    return N.album_artist_links(_collected(spark, root).albums)
 
 
 def track_artist_links(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["track_artists"]
+    return N.track_artist_links(_collected(spark, root).tracks)
 
 
 def artist_genre_links(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)["artist_genres"]
+    found = _collected(spark, root)
+    return N.artist_genre_links(found.artists, found.genres)
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Requests still to send after a crawl: failed or missing pages, and objects never received."""
+    latest = written(_latest(spark, root), "latest")
+    items = written(RS.all_items(latest), "items")
+    pages = written(RS.page_status(latest).drop("items"), "pages")
+    records = K.extract_records(items)
+    selected = C.select_playlists(records.owned, records.playlists)
+    return RF.refetch_plan(latest, pages, records, selected).union(RF.missing_seeds(items))
 
 
 def album_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -281,15 +311,8 @@ def _account_requests(spark: SparkSession, root: str) -> DataFrame:
     return _cat(spark, root).account_requests
 
 
-def _write_then_read(df: DataFrame, label: str) -> DataFrame:
-    """Write a new table to a fresh folder, then serve it from there (the old one is never overwritten)."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def account_roster(spark: SparkSession, root: str) -> DataFrame:
-    return _write_then_read(_roster(spark, root), "accounts")
+    return written(_roster(spark, root), "accounts")
 
 
 def account_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -297,11 +320,11 @@ def account_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_insert(spark: SparkSession, root: str) -> DataFrame:
-    return _write_then_read(AC.account_insert(_account_requests(spark, root), _roster(spark, root)), "accounts")
+    return written(AC.account_insert(_account_requests(spark, root), _roster(spark, root)), "accounts")
 
 
 def account_update(spark: SparkSession, root: str) -> DataFrame:
-    return _write_then_read(AC.account_update(_account_requests(spark, root), _roster(spark, root)), "accounts")
+    return written(AC.account_update(_account_requests(spark, root), _roster(spark, root)), "accounts")
 
 
 def account_maintenance(spark: SparkSession, root: str) -> DataFrame:
@@ -355,22 +378,43 @@ def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
                               fresh_dir(spark, "warehouse"))
 
 
-def collected_top_playlists(spark: SparkSession, root: str) -> DataFrame:
-    """Collect the landed responses, load the archive into the warehouse, and report from there.
+def warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All fixed reports, general and for the busiest listener, from a newly loaded warehouse."""
+    database = _database()
+    W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), database, fresh_dir(spark, "warehouse"))
+    cat = W.warehouse_catalogue(spark, database)
+    return R.fixed_reports(cat, R.busiest_owner(cat.playlists))
 
-    Gives the busiest listener's playlists by popularity, read from that owner's partition.
-    """
+
+def _collected_warehouse(spark: SparkSession, root: str) -> Catalogue:
+    """The landed responses collected to archive text and loaded into the warehouse from there."""
     archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
     database = _database()
     W.load_archive(spark, f"{archive}/music_data", database, fresh_dir(spark, "warehouse"))
-    cat = W.warehouse_catalogue(spark, database)
+    return W.warehouse_catalogue(spark, database)
+
+
+def collected_top_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest listener's playlists by popularity, read from that owner's partition of the collected warehouse."""
+    cat = _collected_warehouse(spark, root)
     return R.user_top_playlists(cat, R.busiest_owner(cat.playlists))
 
 
+def collect_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """From landed responses to one report card per listener, by way of archive text and warehouse."""
+    return R.report_cards(_collected_warehouse(spark, root))
+
+
+def merge_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Merge a new collection into the stored archive; return each merged genre's artists and playlist entries."""
+    new = CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
+    return M.genre_reach(M.merge_archive(_cat(spark, root), new))
+
+
 def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
     items = _written_items(spark, root)
     merged = C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
-    return _write_then_read(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
+    return written(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
 
 
 # ---------------------------------------------------------------- collection

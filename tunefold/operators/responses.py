@@ -57,7 +57,7 @@ def spread(latest: DataFrame) -> DataFrame:
 def page_status(latest: DataFrame) -> DataFrame:
     """Paged responses with parse results and their parent's completeness.
 
-    Columns: kind, parent_id, page_no, fetched_at, good, items, last_page,
+    Columns: kind, parent_id, page_no, status, fetched_at, good, items, last_page,
     complete.  A page is good when the body is a good object with an ``items``
     array.  A parent's last page is its lowest good page whose ``next`` is null
     or absent; the parent is complete when pages 0..last are all present and
@@ -75,7 +75,7 @@ def page_status(latest: DataFrame) -> DataFrame:
     in_range = F.col("good") & F.col("page_no").between(F.lit(0), F.col("last_page"))
     pages = pages.withColumn("n_good", F.count(F.when(in_range, 1)).over(parent))
     complete = F.coalesce(F.col("n_good") == F.col("last_page") + 1, F.lit(False))
-    return pages.select("kind", "parent_id", "page_no", "fetched_at", "good", "items", "last_page",
+    return pages.select("kind", "parent_id", "page_no", "status", "fetched_at", "good", "items", "last_page",
                         complete.alias("complete"))
 
 

@@ -1,4 +1,4 @@
--- Final merged track catalogue once every response has landed (as merge_tracks).
+-- Typed records of the landed responses and the catalogue made from them, for statements to select from.
 WITH latest AS (
   SELECT kind, parent_id, page_no, status, body, fetched_at, landed_at FROM (
     SELECT *, row_number() OVER (PARTITION BY kind, parent_id, page_no
@@ -132,4 +132,3 @@ merged_all AS (
   SELECT id, name, album_id, added, duration_ms, track_number, explicit, popularity, artist_ids FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY src, added IS NULL, added, parent, page_no, pos) AS rn
     FROM copies_all) WHERE rn = 1)
-SELECT * FROM merged_all

@@ -11,6 +11,7 @@ collected (they show up as pending ids instead).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,12 @@ class CollectedCatalogue:
     album_tracks: DataFrame     # extract_album_tracks rows of referenced albums
     tracks: DataFrame           # merge_tracks of the two track sources
     artists: DataFrame          # first artist record per referenced id (with genres)
-    genres: DataFrame           # (id, name) numbering of seeds and kept artists' genres
+    genre_names: DataFrame      # seeds and kept artists' genres
+
+    @cached_property
+    def genres(self) -> DataFrame:
+        """(id, name) of the genres, numbered by name when first asked for."""
+        return C.number_genres(self.genre_names)
 
     def entities(self) -> DataFrame:
         """(entity, id) rows; a genre's id is its name."""
@@ -40,7 +46,7 @@ class CollectedCatalogue:
             self.albums.select(F.lit("album").alias("entity"), "id"),
             self.tracks.select(F.lit("track").alias("entity"), "id"),
             self.artists.select(F.lit("artist").alias("entity"), "id"),
-            self.genres.select(F.lit("genre").alias("entity"), F.col("name").alias("id")),
+            self.genre_names.where("name != ''").distinct().select(F.lit("genre").alias("entity"), F.col("name").alias("id")),
         ]
         out = parts[0]
         for p in parts[1:]:
@@ -118,8 +124,8 @@ def build_catalogue_from(rec: ExtractedRecords, per_user: int = C.DEFAULT_PER_US
 
     if rec.seeds.isEmpty():
         raise C.EmptySeedList("the genre seed list is empty or missing")
-    genres = C.number_genres(rec.seeds.unionByName(artists.select(F.explode("genres").alias("name"))))
-    return CollectedCatalogue(kept, ptracks, albums, atracks, tracks, artists, genres)
+    names = rec.seeds.unionByName(artists.select(F.explode("genres").alias("name")))
+    return CollectedCatalogue(kept, ptracks, albums, atracks, tracks, artists, names)
 
 
 def build_catalogue(latest: DataFrame, per_user: int = C.DEFAULT_PER_USER,

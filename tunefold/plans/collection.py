@@ -173,19 +173,6 @@ def run_collection(spark: SparkSession, responses: DataFrame, work: str, per_use
     return final
 
 
-def catalogue_entities(tables: dict[str, DataFrame]) -> DataFrame:
-    """(entity, id) of a staged catalogue; a genre's id is its name."""
-    parts = [tables["playlist"].select(F.lit("playlist").alias("entity"), "id"),
-             tables["album"].select(F.lit("album").alias("entity"), "id"),
-             tables["track"].select(F.lit("track").alias("entity"), "id"),
-             tables["artist"].select(F.lit("artist").alias("entity"), "id"),
-             tables["genre"].select(F.lit("genre").alias("entity"), F.col("name").alias("id"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def archive_row_counts(spark: SparkSession, archive: str) -> DataFrame:
     """(table_name, rows) of a published archive, counted from its files."""
     out = None

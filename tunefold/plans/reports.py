@@ -17,6 +17,8 @@ result does not depend on summation order or partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -240,6 +242,33 @@ def _suggestion_candidates_all(cat: Catalogue) -> DataFrame:
     return ag.join(g, "genre_id").join(ar, "artist_id").join(ta, "artist_id").join(tr, "track_id")
 
 
+def taste_matches(cat: Catalogue, user_id: str) -> DataFrame:
+    """How closely every other listener's taste in genres matches that of ``user_id``.
+
+    ``similarity`` is the cosine of the two listeners' occurrences per genre
+    name, ``shared_genres`` the number of names in both.  Listeners without
+    genres have no row; there are no rows if ``user_id`` is one of them.
+    """
+    profiles = materialize(_owner_genres(cat, False).withColumn("n", F.col("occurrences").cast("double")))
+    is_own = F.col("owner_id") == F.lit(user_id)
+    own = profiles.where(is_own).select(F.col("genre_name").alias("own_name"), F.col("n").alias("own_n"))
+    own_size = own.agg(F.sqrt(F.sum(F.col("own_n") * F.col("own_n"))).alias("own_size"))  # one row
+    both = profiles.where(~is_own).join(own, F.col("genre_name").eqNullSafe(F.col("own_name")), "left")
+    per_owner = both.groupBy("owner_id").agg(
+        F.coalesce(F.sum(F.col("n") * F.col("own_n")), F.lit(0.0)).alias("product"), F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("size"),
+        F.count("own_n").alias("shared_genres"))
+    return per_owner.crossJoin(own_size).where("own_size > 0").select(
+        "owner_id", (F.col("product") / (F.col("size") * F.col("own_size"))).alias("similarity"), "shared_genres")
+
+
+def report_cards(cat: Catalogue) -> DataFrame:
+    """Per owner id: the figures of ``owner_summary``, the top genre, and the top genre among others' that is missing."""
+    first = F.col("rank") == 1
+    top = all_users_top_genres(cat, 1).where(first).select("owner_id", F.col("genre_name").alias("top_genre"))
+    missing = all_users_missing_genres(cat, 1).where(first).select("owner_id", F.col("genre_name").alias("missing_genre"))
+    return owner_summary(cat).join(top, "owner_id", "left").join(missing, "owner_id", "left")
+
+
 # ---------------------------------------------------------------- popularity and explicit reports
 
 def _owner_track_weights(cat: Catalogue, keep: Column | None = None) -> DataFrame:
@@ -461,3 +490,40 @@ def unresolved_references(cat: Catalogue) -> DataFrame:
         ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "rows", "dangling_rows", "dangling_ids")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- all fixed reports in one table
+
+def _lines(report: str, df: DataFrame, ordered: bool = True, **columns: str) -> DataFrame:
+    """A report as rows of ``fixed_reports``; ``columns`` says which of its columns go where.
+
+    An ordered report is a top-k result: one partition, in its own order.
+    """
+    position = (F.monotonically_increasing_id() + 1 if ordered else F.lit(None)).cast("int").alias("position")
+    wanted = {"name": "string", "detail": "string", "genre_name": "string", "value": "double", "variance_s2": "double"}
+    return df.select(F.lit(report).alias("report"), position, *[
+        (F.col(columns[c]) if c in columns else F.lit(None)).cast(kind).alias(c) for c, kind in wanted.items()])
+
+
+def fixed_reports(cat: Catalogue, user_id: str, seed: str = "weekly") -> DataFrame:
+    """All general reports and those for one listener: ``report``, ``position`` and its values in common columns."""
+    counts = archive_stats(cat)
+    stats = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in counts.columns])).alias("s")).select("s.*")
+    genres = {"name": "genre_name", "value": "occurrences"}
+    lengths = {"name": "album_name", "value": "avg_length_s", "variance_s2": "variance_s2"}
+    playlists = {"name": "playlist_name", "detail": "owner_name", "value": "avg_popularity"}
+    parts = [
+        _lines("archive_stats", stats, False, name="name", value="value"),
+        _lines("longest_albums", longest_albums(cat), **lengths),
+        _lines("shortest_albums", shortest_albums(cat), **lengths),
+        _lines("explicit_by_owner", explicit_by_owner(cat), False, name="owner_name", value="explicit_tracks"),
+        _lines("popularity_by_owner", popularity_by_owner(cat), False, name="owner_name", value="avg_popularity"),
+        _lines("top_playlists", top_playlists(cat), **playlists),
+        _lines("user_top_playlists", user_top_playlists(cat, user_id), **playlists),
+        _lines("user_top_genres", user_top_genres(cat, user_id), **genres),
+        _lines("others_top_genres", others_top_genres(cat, user_id), **genres),
+        _lines("missing_genres", missing_genres(cat, user_id), **genres),
+        _lines("track_suggestions", track_suggestions(cat, user_id, seed), name="track_name", detail="artist_name", genre_name="genre_name"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

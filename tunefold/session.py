@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, broadcast conversion after a measured size, skew-join splitting).
@@ -70,7 +70,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
     Used where one intermediate feeds several branches of a job: it is
@@ -81,6 +81,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared root and go on from the copy.
+
+    The copy outlives lost executors, feeds several later steps without
+    recomputation, and gives joins an input that Spark can split when skewed.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Independent writes submitted at the same time; each is still a distributed job.
 CONCURRENT_JOBS = 6
 

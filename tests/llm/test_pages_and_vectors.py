@@ -68,11 +68,11 @@ def test_vector_links_match_brute_force(spark):
     vectors = np.concatenate([centres + rng.normal(size=centres.shape) * s for s in (0, 0.05, 0.1, 0.2)] + [centres[:1]] * 30).astype(np.float32)
     labels = [i % 60 % 2 for i in range(240)] + [0] * 30
     odd = [None, [0.0] * 32, [float("nan")] * 32, [None] * 32]
-    rows = [(i, v.tolist(), label) for i, (v, label) in enumerate(zip(vectors, labels))] + [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, vectors[0].tolist(), None)]
+    rows = [(i, v.tolist(), label) for i, (v, label) in enumerate(zip(vectors, labels))] + [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, vectors[0].tolist(), None), (2001, [1.0, 2.0], 0)]
     found = {r["vec_id"]: r for r in pivot_permutation.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     near = (units @ units.T >= 0.93) & (np.array(labels)[:, None] == labels)
     np.fill_diagonal(near, False)
     got = np.array([found[i]["n_links"] for i in range(len(vectors))])
     assert (got <= near.sum(1)).all() and got.sum() >= 0.95 * near.sum()
-    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (1000, 1001, 1002, 1003, 2000))
+    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (1000, 1001, 1002, 1003, 2000, 2001))

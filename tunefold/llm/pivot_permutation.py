@@ -8,14 +8,16 @@ lists are compared by cosine, once, in the list of the first point they share.
 
 from __future__ import annotations
 
+from statistics import mode
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.llm.common import Sets, groups_of, in_blocks, written
-from tunefold.llm.components import connected_components
+from tunefold.llm.common import groups_of, in_blocks, written
+from tunefold.operators.components import connected_components
 
 MIN_COSINE = 0.93
 PIVOTS, NEAREST, SHARED = 256, 8, 2
@@ -45,8 +47,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     sample = vectors.orderBy(F.xxhash64("embedding"), "id").limit(PIVOTS).select("embedding").collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], f"id {kind}, n_near long, joined {kind}")
-    pivots = np.array([r[0] for r in sample], np.float64)
-    dims, nearest = pivots.shape[1], min(NEAREST, len(pivots))
+    dims = mode(len(r[0]) for r in sample)
+    pivots = np.array([r[0] for r in sample if len(r[0]) == dims], np.float64)
+    nearest = min(NEAREST, len(pivots))
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     shared_least = min(SHARED, nearest)
 
@@ -95,7 +98,7 @@ def linked_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
 
     Vectors of equal label are linked from the given cosine on. Those without
     a label, that are null or zero, or hold null or non-finite components link
-    with nothing, nor do vectors of another length than the reference points'.
+    with nothing; those of another length than most link only with equal ones.
     Equal vectors are compared with others once for all. ``component_id`` is
     the smallest id reachable by links, and ``kept`` marks the row that has it.
     """

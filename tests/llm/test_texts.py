@@ -122,6 +122,16 @@ def test_mix_reaches_targets_without_passing_three_copies(spark, documents):
     assert again == rows["taken"].sum()
 
 
+def test_documents_are_repeated_or_left_out_as_their_words_are(spark):
+    docs = spark.range(370).select(
+        F.col("id").alias("doc_id"), F.expr("repeat('word ', 1 + id % 7)").alias("text"),
+        F.expr("CASE WHEN id < 300 THEN 'a' WHEN id < 350 THEN 'b' END").alias("source"))
+    sizes = {r["doc_id"]: r for r in source_mix.mixed_sizes(docs).collect()}
+    assert {r["taken"] // r["size"] for r in sizes.values()} == {0, 1, 3}
+    times = {r["doc_id"]: r["count"] for r in source_mix.mixed_documents(docs).groupBy("doc_id").count().collect()}
+    assert times == {i: r["taken"] // r["size"] for i, r in sizes.items() if r["taken"]}
+
+
 def test_excess_of_capped_sources_goes_to_the_others(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 30)], "source string, size long")
     found = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}

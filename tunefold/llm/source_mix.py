@@ -131,5 +131,5 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     sizes = document_sizes(docs)
     plan = plan_mix(sizes, source_targets(sizes), seed)
     row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"], docs["source"])
-    times = _join_source(row, plan).select("row", F.explode(F.sequence(F.lit(1), _copies(F.col("doc_id"), seed))).alias("time"))
+    times = _join_source(row, plan).select("row", F.explode(F.array_repeat(F.lit(1), _copies(F.col("doc_id"), seed).cast("int"))).alias("time"))
     return times.select("row.*")

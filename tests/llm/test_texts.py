@@ -62,7 +62,13 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
         (1, f"{line}\nshort"), (2, f"short\n{line}"), (3, line.replace("quick", "quack")), (4, line.replace("quick", "slow and old")), (5, None), (6, ""),
     ], "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert found == {1: (f"{line}\nshort", 2, 0), 2: ("short", 2, 1), 3: ("", 1, 1), 4: (line.replace("quick", "slow and old"), 1, 0), 5: (None, 0, 0), 6: ("", 1, 0)}
+    assert found == {1: (f"{line}\nshort", 2, 0), 2: ("", 2, 2), 3: ("", 1, 1), 4: (line.replace("quick", "slow and old"), 1, 0), 5: (None, 0, 0), 6: ("", 1, 0)}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\na\n "), (2, "All rights reserved!\n\nb\n "), (3, "c\nAll rights reserved.\nc\n\na")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {1: ("All rights reserved.\n\na\n ", 0), 2: ("All rights reserved!\n\nb\n ", 0), 3: ("c\n", 3)}
 
 
 def test_crowded_segments_are_compared_in_blocks(spark):

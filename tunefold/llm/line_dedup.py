@@ -1,11 +1,12 @@
 """Remove lines that occurred before, exactly or within a few edits.
 
-Two lines within ``EDITS`` edits of each other agree in at least one of
-``EDITS + 1`` segments. Every line is indexed by its segments, under its
-length and the segment's number, and looks up those of its own substrings that
-could be such a segment of a line as long or a little shorter. Lines that meet
-are compared by edit distance. Linked lines form groups, and the first line of
-a group, by document and line number, is the one that stays.
+Equal lines of any length are found by their hash. Long lines are also compared
+with similar ones: two lines within ``EDITS`` edits of each other agree in at
+least one of ``EDITS + 1`` segments. Every long line is indexed by its segments,
+under its length and the segment's number, and looks up those of its own
+substrings that could be such a segment of a line as long or a little shorter.
+Lines that meet are compared by edit distance. Linked lines form groups, and
+the first line of a group, by document and line number, is the one that stays.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tunefold.llm.common import Sets, groups_of, in_blocks, slices, texts, writt
 from tunefold.operators.components import connected_components
 
 EDITS = 2
-# Shorter lines are left alone: a few edits make them another line, and short lines recur by chance.
+# Shorter lines are only compared for equality: a few edits make them another line.
 MIN_CHARS = 40
 # Bits of the filter that says which segments are worth a second look: 8 MB at any size of the corpus.
 _FILTER_BITS, _WORD_BITS = 26, 15
@@ -85,6 +86,11 @@ def _long_lines(text: str) -> list[tuple[int, str]]:
     return [(n, line) for n, line in enumerate(text.split("\n")) if len(line) >= MIN_CHARS]
 
 
+def _countable_lines(text: str) -> list[tuple[int, str]]:
+    """All lines that can be repeats of others: the long ones and those that are not blank."""
+    return [(n, line) for n, line in enumerate(text.split("\n")) if len(line) >= MIN_CHARS or line.strip()]
+
+
 def _line_ids(lines: list[str]) -> np.ndarray:
     return np.frombuffer(b"".join(xxh3_64_digest(line.encode()) for line in lines), np.int64)
 
@@ -197,7 +203,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def number(batches):
         for part in slices(batches, "text", _ROWS, _BYTES):
-            found = [(row, n, line) for row, text in enumerate(texts(part)) for n, line in _long_lines(text)]
+            found = [(row, n, line) for row, text in enumerate(texts(part)) for n, line in _countable_lines(text)]
             if found:
                 rows, numbers, lines = zip(*found)
                 yield pa.RecordBatch.from_arrays(
@@ -216,7 +222,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, repeated lines cut from ``text``, and ``n_lines`` and ``n_removed`` added.
 
-    Lines of under 40 characters stay. Null texts stay null with no lines; a
+    Lines of under 40 characters go only if an earlier line is equal, and stay
+    if they are blank. Null texts stay null with no lines; a
     text of nothing but repeats becomes empty. Rows that repeat a ``doc_id``
     are one document. Existing columns of the two names are replaced.
     """

@@ -62,6 +62,16 @@ def test_damaged_archives_are_refused():
         list(warc_zst.read_frames(io.BytesIO(frame + frame[:-5])))
 
 
+def test_links_within_a_large_group_of_near_copies_are_found(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 64))
+    vectors[:500] = vectors[0] + 0.2 * vectors[:500]
+    found = pivot_permutation.linked_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - len(vectors)
+    assert 0.98 * links <= found.agg({"n_links": "sum"}).first()[0] <= links
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 32))

@@ -1,7 +1,9 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 Every vector is described by its nearest reference points, in order. Vectors
-that point the same way have mostly the same nearest ones. Each reference
+that point the same way have mostly the same nearest ones, as long as the
+reference points lie apart: within a group of near copies there is one at most,
+however large the group. Each reference
 point has a list of the vectors it is near to; two vectors that share enough
 lists are compared by cosine, once, in the list of the first point they share.
 """
@@ -21,6 +23,8 @@ from tunefold.operators.components import connected_components
 
 MIN_COSINE = 0.93
 PIVOTS, NEAREST, SHARED = 256, 8, 2
+# Reference points come from about so many vectors and have cosines below this with each other.
+_SAMPLE, _APART = 4096, 0.8
 _BLOCK = 1024
 
 
@@ -36,6 +40,23 @@ def _units(column: pa.Array, dims: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _reference_points(vectors: DataFrame) -> np.ndarray:
+    """At most ``PIVOTS`` unit vectors of the most common length that lie apart, the same on every run."""
+    place, places = F.shiftrightunsigned(F.xxhash64("embedding"), 1), (1 << 63) - 1
+    bound = min(places, places * _SAMPLE // max(1, vectors.count()))
+    sample = [r["embedding"] for r in sorted(vectors.where(place <= bound).select(place.alias("place"), "embedding").collect())]
+    if not sample:
+        return np.zeros((0, 0))
+    dims = mode(map(len, sample))
+    units = _units(pa.array([v for v in sample if len(v) == dims]), dims)
+    free, chosen = np.ones(len(units), bool), []
+    while free.any() and len(chosen) < PIVOTS:
+        chosen.append(int(free.argmax()))
+        free &= units @ units[chosen[-1]] < _APART
+        free[chosen[-1]] = False
+    return units[chosen]
+
+
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``id``, ``n_near`` and ``joined`` from distinct ``vectors`` (``id``, ``label``, ``embedding``, ``copies``).
 
@@ -44,13 +65,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     once per block that holds a link of it, with that block's share.
     """
     kind = vectors.schema["id"].dataType.simpleString()
-    sample = vectors.orderBy(F.xxhash64("embedding"), "id").limit(PIVOTS).select("embedding").collect()
-    if not sample:
+    pivots = _reference_points(vectors)
+    if not len(pivots):
         return vectors.sparkSession.createDataFrame([], f"id {kind}, n_near long, joined {kind}")
-    dims = mode(len(r[0]) for r in sample)
-    pivots = np.array([r[0] for r in sample if len(r[0]) == dims], np.float64)
-    nearest = min(NEAREST, len(pivots))
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    dims, nearest = pivots.shape[1], min(NEAREST, len(pivots))
     shared_least = min(SHARED, nearest)
 
     def describe(batches):

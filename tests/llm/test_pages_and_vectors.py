@@ -49,6 +49,12 @@ def test_archives_return_every_page(spark):
     assert warc_zst.archived_pages(pages.where("false")).count() == 0
 
 
+def test_pages_without_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "é" * 60), (1, None, "é" * 60), (None, None, "b")], "page_id long, url string, html string")
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc_zst.archived_pages(pages).collect()]
+    assert sorted(found, key=str) == [(1, 120, "response", None), (None, 1, "response", None), (None, 120, "response", None)]
+
+
 def test_damaged_archives_are_refused():
     headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:a>", "WARC-Date": "2026-01-01T00:00:00Z"}
     record = warc_zst.record_bytes(headers, b"payload")

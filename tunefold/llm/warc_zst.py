@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
                 payload, again = (row["html"] or "").encode(), row["refers_to"]
                 frame = compressor.compress(record_bytes({
                     "WARC-Type": "response" if again is None else "revisit",
-                    "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+                    "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if row["page_id"] is None else f"<urn:page:{row['page_id']}>",
                     "WARC-Date": date,
                     "WARC-Target-URI": row["url"],
                     "WARC-Payload-Digest": f"sha256:{row['digest']}",
@@ -193,12 +193,13 @@ def archived_pages(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads of 100 bytes or more the smallest ``page_id``
     is the response and the others revisit it. A null html is an empty
-    payload, a null url leaves out the header.
+    payload, a null url leaves out the header. A page without ``page_id`` is
+    always a response, under a random record id.
     """
     folder = fresh_dir(pages.sparkSession, "warc")
     records = read_archives(write_archives(with_revisits(pages), folder), folder)
     kind = pages.schema["page_id"].dataType.simpleString()
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(.*)>$", 1).cast(kind)
+    page = lambda column: F.when(F.startswith(F.col(column), F.lit("<urn:page:")), F.regexp_extract(column, r"^<urn:page:(.*)>$", 1).cast(kind))
     return records.select(
         page("record_id").alias("page_id"), F.col("payload_length").cast("long").alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))

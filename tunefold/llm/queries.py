@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tunefold.llm import (
-    byte_bpe, fingerprints, language_profiles, likelihood_filter, line_dedup, neighbour_quality,
-    pivot_permutation, source_mix, url_rules, warc_zst,
+    byte_bpe, collocations, fingerprints, language_profiles, licence_notices, likelihood_filter, line_dedup,
+    neighbour_quality, pivot_permutation, source_mix, spelling_variants, url_rules, warc_zst,
 )
 from tunefold.llm.common import table
 
@@ -69,3 +69,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return fingerprints.near_duplicates(table(spark, root, "documents"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document: where the usual phrases stand, and what the strictest licence asks."""
+    return licence_notices.licence_labels(table(spark, root, "documents"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word with its neighbours one letter apart and the spelling it goes back to."""
+    return spelling_variants.spelling_variants(table(spark, root, "documents"))
+
+
+def phrase_mining(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than by chance."""
+    return collocations.collocations(table(spark, root, "documents"))

@@ -77,6 +77,31 @@ def test_crowded_segments_are_compared_in_blocks(spark):
     assert line_dedup.without_repeated_lines(docs).where("n_removed = 0").count() == 1
 
 
+def test_lines_stay_unless_an_earlier_one_is_equal_or_similar(spark):
+    """On random corpora of few lines with many near copies, the result is that of comparing every line with all before it."""
+    rng = random.Random(8)
+    for _ in range(3):
+        seeds = ["".join(rng.choices("abcdef ", k=rng.randint(38, 50))) for _ in range(4)] + ["short", "x", ""]
+        texts = ["\n".join(_changed(rng, line := rng.choice(seeds), rng.randint(0, 5) if len(line) > 20 else 0) for _ in range(rng.randint(1, 6))) for _ in range(40)]
+        before, expected = [], {}
+        for i, text in enumerate(texts):
+            kept = []
+            for line in text.split("\n"):
+                near = line in before and line.strip() or len(line) >= line_dedup.MIN_CHARS and any(
+                    len(b) >= line_dedup.MIN_CHARS and _edits(line, b) <= line_dedup.EDITS for b in before)
+                kept += [] if near else [line]
+                before.append(line)
+            expected[i] = "\n".join(kept)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+        assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == expected
+
+
+def test_a_line_between_two_others_does_not_join_them(spark):
+    first, middle, last = ("one line of the page that many have " + end for end in ("aaaa....", "aabb....", "bbbb...."))
+    docs = spark.createDataFrame([(1, first), (2, last), (3, middle)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(docs).collect()} == {1: 0, 2: 0, 3: 1}
+
+
 def _linked(bits):
     return np.bitwise_count(bits[:, None] ^ bits) <= 2
 
@@ -138,6 +163,27 @@ def test_documents_are_repeated_or_left_out_as_their_words_are(spark):
     assert times == {i: r["taken"] // r["size"] for i, r in sizes.items() if r["taken"]}
 
 
+def test_sources_end_as_near_to_their_target_as_one_more_document_allows(spark):
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (n, s) in enumerate([(100, "a"), (30, "b"), (30, "b"), (40, "c"), (7, "c")] + [(5, "d")] * 50)], "doc_id long, text string, source string")
+    rows = source_mix.mixed_sizes(docs).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    for _, source in rows.groupby("source"):
+        off, more = source["taken"].sum() - source["target"].iloc[0], source[source["taken"] < source["size"] * (source["taken"] // source["size"]).max() + 1]
+        assert abs(off) <= min(abs(off + more["size"])) + 1e-6
+
+
+def test_documents_are_included_as_often_as_their_odds_say(spark):
+    """One source of which a third is wanted: over many seeds, inclusion grows with the number of words."""
+    sizes = spark.range(400).selectExpr("id as doc_id", "'s' as source", "1 + id % 4 as size")
+    targets = source_mix.source_targets(sizes).withColumn("target", F.col("source_size") / 3)
+    times = np.zeros(5)
+    for seed in range(12):
+        plan = source_mix.plan_mix(sizes, targets, seed)
+        taken = source_mix._join_source(sizes, plan).withColumn("taken", source_mix._copies(F.col("doc_id"), F.col("size"), seed))
+        for row in taken.groupBy("size").agg(F.avg("taken").alias("rate")).collect():
+            times[row["size"]] += row["rate"] / 12
+    assert times[1:] == pytest.approx([size / 3 / 3 for size in (1, 2, 3, 4)], abs=0.05)
+
+
 def test_excess_of_capped_sources_goes_to_the_others(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 30)], "source string, size long")
     found = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
@@ -156,6 +202,18 @@ def test_quality_rules(spark, odd_docs, documents, sf001):
     assert all(odd[i]["n_words"] == 0 and not odd[i]["kept"] for i in (0, 1, 2)) and odd[4]["n_repeat_words"] == 30_000
 
 
+def test_language_vectors_do_not_depend_on_the_other_texts_of_a_batch():
+    values = ["the cat", "x", "", "été 2 l'eau!", "x", "a b"]
+    together = language_profiles.text_vectors(values)
+    for value, vector in zip(values, together):
+        letters = "".join(c if c.isalpha() else " " for c in value)
+        runs = [f" {w} " for w in letters.split()]
+        plain = sum((np.roll(language_profiles._letter(ord(a) if a != " " else 0, 512), 2) * np.roll(language_profiles._letter(ord(b), 512), 1)
+                     * language_profiles._letter(ord(c) if c != " " else 0, 512).astype(float)
+                     for run in runs for a, b, c in zip(run, run[1:], run[2:])), np.zeros(512))
+        assert (vector == plain).all() and (language_profiles.text_vectors([value])[0] == plain).all()
+
+
 def test_held_out_quality_and_languages(spark, documents, odd_docs, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     quality = neighbour_quality.predicted_quality(documents, labels).join(labels, "doc_id").where("held_out")

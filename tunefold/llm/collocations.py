@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tunefold.llm.common import slices, written
+from tunefold.llm.common import filter_of, in_filter, slices, written
 
 MOST_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 NO_LANGUAGE = "und"
@@ -29,9 +29,6 @@ _TO_POINT = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 _ROWS, _BYTES = 10_000, 8 << 20
 # Windows are sorted in runs of so many places, so that three word numbers fit into 63 bits.
 _RUN = 1 << 20
-# Bits of the filter of frequent neighbours per neighbour, and its least and greatest size (128 MB).
-_FILTER_RATE, _FILTER_LEAST, _FILTER_MOST = 16, 20, 30
-_WORD_BITS = 15
 
 
 def split_words(text: str) -> list[bytes]:
@@ -83,21 +80,6 @@ def _counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """A bit per slot of the keys, packed; its size follows their number up to a fixed most.
-
-    A full filter lets rare neighbours pass, which costs work and changes no result.
-    """
-    bits = min(_FILTER_MOST, max(_FILTER_LEAST, (_FILTER_RATE * keys.count()).bit_length()))
-    slot = F.shiftrightunsigned("key", 64 - bits)
-    rows = keys.groupBy(F.shiftright(slot, _WORD_BITS).alias("row")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << _WORD_BITS) - 1))).alias("bits"))
-    found = np.zeros((1 << bits - _WORD_BITS, 1 << _WORD_BITS - 3), np.uint8)
-    for row in rows.toLocalIterator():
-        found[row["row"]] = np.frombuffer(row["bits"], np.uint8)
-    return found.ravel()
-
-
 def shard_windows(labels: np.ndarray, joined: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct windows of two words or more, as rows of labels filled up with 0, and how often each occurs.
 
@@ -129,15 +111,13 @@ def _packed(rows: np.ndarray) -> pa.Array:
 def _windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``window`` and ``n``, summed per shard."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    shift = np.uint64(64 - (len(frequent) * 8 - 1).bit_length())
 
     def cut(batches):
         for _, labels, _, codes in _shards(batches):
             for start in range(0, len(codes), _RUN):
                 run = labels[codes[start : start + _RUN + MOST_WORDS - 1]]
                 keys = _neighbour_keys(run)
-                slots = (keys >> shift).astype(np.int64)
-                joined = (keys != 0) & (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1)
+                joined = (keys != 0) & in_filter(shared.value, keys)
                 rows, times = shard_windows(run, joined, _RUN)
                 if len(rows):
                     yield pa.RecordBatch.from_arrays([_packed(rows), pa.array(times)], ["window", "n"])
@@ -205,7 +185,7 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     counts = written(_counts(docs).where((F.col("n") >= least) | (F.col("key") == 0)), "frequent")
     words = counts.where("word is not null").select(F.unhex(F.lpad(F.hex("key"), 16, "0")).alias("label"), "lang", "word", "n")
     totals = counts.where("key = 0").select("lang", F.col("n").alias("total"))
-    windows = written(_windows(docs, _filter_of(counts.where("lang is null"))), "windows")
+    windows = written(_windows(docs, filter_of(counts.where("lang is null"))), "windows")
     phrases = written(_frequent_phrases(windows, least), "phrases")
 
     within = phrases.where(F.length("phrase") > 16).select(

@@ -52,6 +52,32 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, rows: int, size: int)
             start = stop
 
 
+# Bits of a filter per key, and its least and greatest size in powers of two: 128 kB to 128 MB.
+_FILTER_RATE, _FILTER_LEAST, _FILTER_MOST, _FILTER_ROW = 16, 20, 30, 15
+
+
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """A packed bit per slot of the 64-bit ``key`` values: Spark sets the bits, the driver gets them.
+
+    Its size follows the number of keys up to a fixed most. A full filter lets
+    more through, so whatever passes has to be looked at again.
+    """
+    bits = min(_FILTER_MOST, max(_FILTER_LEAST, (_FILTER_RATE * keys.count()).bit_length()))
+    slot = F.shiftrightunsigned("key", 64 - bits)
+    rows = keys.groupBy(F.shiftright(slot, _FILTER_ROW).alias("row")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << _FILTER_ROW) - 1))).alias("bits"))
+    found = np.zeros((1 << bits - _FILTER_ROW, 1 << _FILTER_ROW - 3), np.uint8)
+    for row in rows.toLocalIterator():
+        found[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the slots of the ``keys`` are set."""
+    slots = (keys.view(np.uint64) >> np.uint64(64 - (len(bits) * 8 - 1).bit_length())).astype(np.int64)
+    return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
@@ -89,22 +115,3 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
                     held, last, start = [], values[at], at
     if held:
         yield pa.Table.from_batches(held)
-
-
-class Sets:
-    """Disjoint sets of a block's members, to report only the links that join two of them."""
-
-    def __init__(self):
-        self._parent: dict = {}
-
-    def root(self, x):
-        parent = self._parent
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    def join(self, a, b) -> bool:
-        a, b = self.root(a), self.root(b)
-        if a != b:
-            self._parent[max(a, b)] = min(a, b)
-        return a != b

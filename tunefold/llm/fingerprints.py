@@ -138,6 +138,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose document comes first in its near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs``, all columns, whose document comes first in its near-duplicate group.
+
+    Rows without a ``doc_id`` cannot be told apart or be first, so all of them stay.
+    """
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named).where("doc_id = component_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))

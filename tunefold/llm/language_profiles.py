@@ -22,6 +22,8 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 # Below this cosine a text is hardly in any learned language; unrelated vectors reach about half of it.
 MIN_SCORE = 0.08
+# Texts of fewer letters have too few trigrams to be told from noise.
+MIN_LETTERS = 40
 _ROWS, _BYTES, _BLOCK = 32, 1 << 18, 4096
 
 
@@ -44,7 +46,7 @@ def text_vectors(values: list[str], dims: int = DIMENSIONS) -> np.ndarray:
     owner = np.repeat(np.arange(len(values)), [len(v) for v in lowered])
     keep = codes != 0
     keep[1:] |= codes[:-1] != 0
-    codes, owner = codes[keep], owner[keep]
+    codes, owner = np.append(0, codes[keep]), np.append(0, owner[keep])  # the boundary before the first text
     middle = np.flatnonzero(codes[1:-1]) + 1
     if not len(middle):
         return out
@@ -138,13 +140,20 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
 
 
 def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has letters and resembles a learned language at least a little."""
+    """The rows of ``docs``, all columns, whose text has letters and resembles a learned language at least a little.
+
+    Texts of fewer than ``MIN_LETTERS`` letters stay, whatever their score.
+    """
     names, units = _names_and_units(profiles)
 
     def keep(batches):
         for part in slices(batches, "text", _ROWS, _BYTES):
-            langs, scores = _best(texts(part), names, units)
-            yield part.filter(pa.array((langs != UNKNOWN) & (scores >= min_score)))
+            values = texts(part)
+            langs, scores = _best(values, names, units)
+            known = scores >= min_score
+            for i in np.flatnonzero(~known):
+                known[i] = len(values[i]) < MIN_LETTERS or sum(map(str.isalpha, values[i])) < MIN_LETTERS
+            yield part.filter(pa.array((langs != UNKNOWN) & known))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -5,8 +5,9 @@ with similar ones: two lines within ``EDITS`` edits of each other agree in at
 least one of ``EDITS + 1`` segments. Every long line is indexed by its segments,
 under its length and the segment's number, and looks up those of its own
 substrings that could be such a segment of a line as long or a little shorter.
-Lines that meet are compared by edit distance. Linked lines form groups, and
-the first line of a group, by document and line number, is the one that stays.
+Lines that meet are compared by edit distance. A line goes if an equal or
+similar one stands before it, by document and line number; one that is only
+similar to a later line stays.
 """
 
 from __future__ import annotations
@@ -17,16 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from tunefold.llm.common import Sets, groups_of, in_blocks, slices, texts, written
-from tunefold.operators.components import connected_components
+from tunefold.llm.common import filter_of, groups_of, in_blocks, in_filter, slices, texts, written
 
 EDITS = 2
 # Shorter lines are only compared for equality: a few edits make them another line.
 MIN_CHARS = 40
-# Bits of the filter that says which segments are worth a second look: 8 MB at any size of the corpus.
-_FILTER_BITS, _WORD_BITS = 26, 15
 _BLOCK = 512
 _ROWS, _BYTES = 256, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -136,45 +134,43 @@ def _segments(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(emit, "key long, line long, own boolean")
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+def _names(lines: list[str]) -> pa.Array:
+    """128-bit hashes that stand for the lines: no two lines of any corpus share one."""
+    return pa.array([xxh3_128_digest(line.encode()) for line in lines], pa.binary())
 
 
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """A bit per slot of the ``key`` values; Spark sets the bits, the driver gets them packed."""
-    slot = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
-    words = keys.groupBy(F.shiftright(slot, _WORD_BITS).alias("word")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << _WORD_BITS) - 1))).alias("bits")).collect()
-    found = np.zeros((1 << _FILTER_BITS - _WORD_BITS, 1 << _WORD_BITS - 3), np.uint8)
-    for row in words:
-        found[row["word"]] = np.frombuffer(row["bits"], np.uint8)
-    return found.ravel()
-
-
-def similar_lines(docs: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the ids of different long lines within ``EDITS`` edits, enough to connect all such lines."""
+def lines_like_earlier_ones(docs: DataFrame) -> DataFrame:
+    """``line``, the hash of every long line that differs from one first seen before it by at most ``EDITS`` edits."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
     met = _segments(docs).groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own"))
-    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(met.where("own and a != b").select("key")))
+    bits = docs.sparkSession.sparkContext.broadcast(filter_of(written(met.where("own and a != b").select("key"), "segments")))
 
     def members(batches):
         for part in slices(batches, "text", _ROWS, _BYTES):
-            lines = list({line for text in texts(part) for _, line in _long_lines(text)})
-            if not lines:
+            first: dict[str, tuple] = {}
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), texts(part)):
+                for n, line in _long_lines(text):
+                    at = doc_id is not None, doc_id, n
+                    first[line] = min(first.get(line, at), at)
+            if not first:
                 continue
-            slots = _slot(keys := segment_keys(lines)[0])
-            rows, columns = np.nonzero(bits.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[rows, columns]), pa.array(_line_ids(lines)[rows]), pa.array(lines, pa.string()).take(pa.array(rows))], ["key", "line", "text"])
+            lines = list(first)
+            rows, columns = np.nonzero(in_filter(bits.value, keys := segment_keys(lines)[0]))
+            found = pa.RecordBatch.from_arrays(
+                [_names(lines), pa.array([at[1] for at in first.values()], part.column("doc_id").type), pa.array([at[2] for at in first.values()], pa.int32()), pa.array(lines)],
+                ["line", "doc_id", "n", "text"]).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rows, columns]), *found.columns], ["key", *found.schema.names])
 
     def compare(batches):
         for group in groups_of(batches, ["key", "i", "j"]):
-            across = group.column("i")[0] != group.column("j")[0]
-            rows = sorted(dict(zip(group.column("line").to_pylist(), zip(group.column("part").to_pylist(), group.column("text").to_pylist()))).items())
-            yield from _links(rows, across)
+            late = _like_earlier_ones(group.column("text").to_pylist(), group.column("part").to_numpy(), group.column("i")[0] != group.column("j")[0])
+            if late:
+                yield pa.RecordBatch.from_arrays([group.column("line").combine_chunks().take(pa.array(late))], ["line"])
 
-    found = written(docs.select("text").mapInArrow(members, "key long, line long, text string").dropDuplicates(["key", "line"]), "members")
-    blocks = in_blocks(found, ["key"], "line", _BLOCK)
-    return blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(compare, "a long, b long")
+    found = docs.select("doc_id", "text").mapInArrow(members, f"key long, line binary, doc_id {kind}, n int, text string")
+    once = found.groupBy("key", "line").agg(F.min(F.struct("doc_id", "n")).alias("at"), F.first("text").alias("text"))
+    blocks = in_blocks(written(once, "members"), ["key"], "line", _BLOCK)
+    return blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "at").drop("at").mapInArrow(compare, "line binary").distinct()
 
 
 def _letters(lines: list[str]) -> np.ndarray:
@@ -182,20 +178,16 @@ def _letters(lines: list[str]) -> np.ndarray:
     return np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) & 31, minlength=32) for t in lines]).astype(np.int16)
 
 
-def _links(rows: list[tuple[int, tuple[int, str]]], across: bool):
-    """Compare the lines of a block, in a block of two parts only those of different parts."""
-    ids, parts, lines = [r[0] for r in rows], np.array([r[1][0] for r in rows]), [r[1][1] for r in rows]
-    counts, sets, links = _letters(lines), Sets(), []
-    for n in range(len(rows) - 1):
-        near = np.abs(counts[n + 1 :] - counts[n]).sum(1) <= 2 * EDITS  # an edit changes two counts at most
+def _like_earlier_ones(lines: list[str], parts: np.ndarray, across: bool) -> list[int]:
+    """Which lines of a block in order are similar to one before them, in a block of two parts to one of the other part."""
+    counts, late = _letters(lines), []
+    for n in range(1, len(lines)):
+        near = np.abs(counts[:n] - counts[n]).sum(1) <= 2 * EDITS  # an edit changes two counts at most
         if across:
-            near &= parts[n + 1 :] != parts[n]
-        for m in np.flatnonzero(near) + n + 1:
-            if sets.root(n) != sets.root(int(m)) and within(lines[n], lines[m]):
-                sets.join(n, int(m))
-                links.append((ids[n], ids[m]))
-    if links:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+            near &= parts[:n] != parts[n]
+        if any(within(lines[m], lines[n]) for m in np.flatnonzero(near)):
+            late.append(n)
+    return late
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -207,16 +199,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             if found:
                 rows, numbers, lines = zip(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(_line_ids(lines))], ["doc_id", "n", "line"])
+                    [part.column("doc_id").take(pa.array(rows)), pa.array(numbers, pa.int32()), _names(lines)], ["doc_id", "n", "line"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = written(docs.select("doc_id", "text").mapInArrow(number, f"doc_id {kind}, n int, line long"), "lines")
-    groups = written(connected_components(similar_lines(docs)), "line-groups")
-    grouped = written(
-        lines.join(groups, F.col("line") == F.col("node"), "left")
-        .select(F.struct("doc_id", "n").alias("at"), F.coalesce("component", "line").alias("line")), "grouped-lines")
-    first = written(grouped.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).where("times > 1"), "first-lines")
-    return grouped.join(first, "line").where("at != first").groupBy("at.doc_id").agg(F.collect_set("at.n").alias("repeats"))
+    lines = written(docs.select("doc_id", "text").mapInArrow(number, f"doc_id {kind}, n int, line binary"), "lines")
+    late = written(lines_like_earlier_ones(docs), "late-lines").withColumn("late", F.lit(True))
+    at = F.struct("doc_id", "n")
+    seen = lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("times")).join(late, "line", "left").where("times > 1 or late")
+    repeats = lines.join(written(seen.select("line", "first", "late"), "repeated-lines"), "line").where(F.col("late").isNotNull() | (at != F.col("first")))
+    return repeats.groupBy("doc_id").agg(F.collect_set("n").alias("repeats"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -14,18 +14,21 @@ from tunefold.llm.queries import vocabulary
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled documents show."""
+    """Drop documents without letters or in no language that the labelled documents show.
+
+    Very short texts that have letters stay: they are too short to tell.
+    """
     return language_profiles.in_known_language(docs, language_profiles.learn_profiles(docs))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut lines that occurred before, and drop documents of which nothing is left."""
-    cut = line_dedup.without_repeated_lines(docs).where("trim(text) != ''")
+    """Cut lines that occurred before, and drop documents of which nothing but white space is left."""
+    cut = line_dedup.without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and all that have no id."""
     return fingerprints.first_of_each_group(docs)
 
 

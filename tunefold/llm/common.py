@@ -52,8 +52,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, rows: int, size: int)
             start = stop
 
 
-# Bits of a filter per key, and its least and greatest size in powers of two: 128 kB to 128 MB.
-_FILTER_RATE, _FILTER_LEAST, _FILTER_MOST, _FILTER_ROW = 16, 20, 30, 15
+# Bits of a filter per key, and its least and greatest size in powers of two: 2 MB to 128 MB.
+_FILTER_RATE, _FILTER_LEAST, _FILTER_MOST, _FILTER_ROW = 1024, 24, 30, 15
 
 
 def filter_of(keys: DataFrame) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.text import clean_text as _clean
 from tunefold.operators import accounts as AC
+from tunefold.operators import companions as CP
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import normalise as N
@@ -130,6 +131,12 @@ def recording_groups(spark: SparkSession, root: str) -> DataFrame:
     return RC.recording_groups(cat.tracks, cat.track_artists)
 
 
+def companion_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For every listener the tracks that most often share playlists with those they have."""
+    cat = _cat(spark, root)
+    return CP.companion_suggestions(cat.playlists, written(cat.playlist_tracks, "entries"), cat.tracks)
+
+
 def owner_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.owner_summary(_cat(spark, root))
 

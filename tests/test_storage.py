@@ -14,6 +14,7 @@ from tunefold.plans import storage as ST
 from tunefold.sources import archive as A
 from tunefold.sources import warehouse as W
 from tunefold.sources.tables import Catalogue
+from tunefold.sources.versions import Conflict, Versions
 
 
 def _fresh(prefix):
@@ -76,20 +77,55 @@ def test_bucketed_join_needs_no_exchange(spark, sf001):
     assert sorted(joined.collect()) == sorted(want.collect())
 
 
-def test_reload_twice_equals_once_and_missing_source_changes_nothing(spark, sf001):
-    db = f"t_{uuid.uuid4().hex[:8]}"
-    root = _fresh("wh-")
+def _contents(spark, database):
+    return {t: sorted(W.read_stored(spark, database, t).collect()) for t in ("genre", "owner", "user_password", "playlist")}
+
+
+def test_reload_replaces_the_warehouse_in_one_step(spark, sf001):
+    folder = _fresh("wh-")
+    sources = ST.archive_tables(Catalogue(spark, sf001))
+    W.reload_warehouse(spark, sources, folder)
+    once = _contents(spark, W.open_warehouse(spark, folder))
+    W.reload_warehouse(spark, sources, folder)
+    assert _contents(spark, W.open_warehouse(spark, folder)) == once
+    first = W.open_warehouse(spark, folder)
+    second = W.reload_warehouse(spark, sources | {"genre": sources["genre"].limit(3)}, folder)
+    assert W.open_warehouse(spark, folder) == second != first
+    assert W.read_stored(spark, second, "genre").count() == 3 and _contents(spark, first) == once  # readers of the old state go on
+
+
+def test_a_failed_reload_leaves_the_warehouse_as_it_was(spark, sf001):
+    folder = _fresh("wh-")
     sources = ST.archive_tables(Catalogue(spark, sf001))
-    first = sorted(W.reload_warehouse(spark, sources, db, root).collect())
-    before = {t: sorted(W.read_stored(spark, db, t).collect()) for t in ("genre", "owner", "user_password")}
-    second = sorted(W.reload_warehouse(spark, sources, db, root).collect())
-    assert first == second
-    broken = dict(sources)
-    broken.pop("owner")
+    held = W.reload_warehouse(spark, sources, folder)
     with pytest.raises(W.MissingSource):
-        W.reload_warehouse(spark, broken, db, root)
-    after = {t: sorted(W.read_stored(spark, db, t).collect()) for t in ("genre", "owner", "user_password")}
-    assert before == after
+        W.reload_warehouse(spark, {name: df for name, df in sources.items() if name != "owner"}, folder)
+    broken = sources["track"].withColumn("name", F.raise_error(F.lit("disk full")).cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        W.reload_warehouse(spark, sources | {"track": broken}, folder)
+    assert W.open_warehouse(spark, folder) == held
+
+
+def test_another_session_opens_the_warehouse_in_force(spark, sf001):
+    """A session that knows none of the tables finds them by the folder alone."""
+    folder = _fresh("wh-")
+    held = _contents(spark, database := W.reload_warehouse(spark, ST.archive_tables(Catalogue(spark, sf001)), folder))
+    for name in W.ARCHIVE_SCHEMAS:
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")  # external tables: only the names go
+    reopened = W.open_warehouse(spark, folder)
+    assert _contents(spark, reopened) == held
+    owner = held["playlist"][0]["owner_id"]
+    files = W.read_stored(spark, reopened, "playlist").filter(F.col("owner_id") == owner).inputFiles()
+    assert files and all(f"owner_id={owner}" in f for f in files)
+
+
+def test_states_are_published_once(spark):
+    versions = Versions(spark, _fresh("v-"))
+    assert versions.number() == 0 and versions.read() == {}
+    assert versions.publish({"a": "é"}) == 1 and versions.publish({"a": "b"}) == 2
+    assert versions.read() == {"a": "b"} and versions.read(1) == {"a": "é"}
+    with pytest.raises(Conflict):
+        versions.publish({"a": "c"}, after=1)
 
 
 def test_columnar_tables_are_typed_and_commented(spark, sf001):
@@ -102,11 +138,11 @@ def test_columnar_tables_are_typed_and_commented(spark, sf001):
 
 
 def test_reports_read_a_collected_archive_from_the_warehouse(spark, sf001):
-    work, db = _fresh("wh-"), f"t_{uuid.uuid4().hex[:8]}"
+    work = _fresh("wh-")
     responses = CO.read_responses(spark, f"{sf001}/api_responses.parquet")
     archive = CO.run_collection(spark, responses, f"{work}/collect")
-    loaded = W.load_archive(spark, f"{archive}/music_data", db, f"{work}/warehouse")
-    assert sorted(loaded.collect()) == sorted(CO.archive_row_counts(spark, archive).collect())
+    db = W.load_archive(spark, f"{archive}/music_data", f"{work}/warehouse")
+    assert sorted(W.stored_counts(spark, db, list(W.ARCHIVE_SCHEMAS)).collect()) == sorted(CO.archive_row_counts(spark, archive).collect())
     stored = W.warehouse_catalogue(spark, db)
     texts = Catalogue(spark, "", {n: A.read_archive(spark, f"{archive}/music_data/{t}.txt", t)
                                   for n, t in W.CATALOGUE_NAMES.items()})

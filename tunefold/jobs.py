@@ -34,6 +34,7 @@ from tunefold.plans import reports as R
 from tunefold.plans import storage as ST
 from tunefold.session import fresh_dir, run_concurrently, shared_root, written
 from tunefold.sources import warehouse as W
+from tunefold.sources.archive import ARCHIVE_SCHEMAS
 from tunefold.sources.tables import Catalogue, read_table
 from tunefold.streaming import jobs as SJ
 
@@ -380,25 +381,27 @@ def bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
     return ST.bucketed_join(spark, cat.tracks, cat.playlist_tracks, _database(), fresh_dir(spark, "warehouse"))
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """The folder of the one warehouse that the loading jobs replace and the reports read."""
+    return f"{shared_root(spark)}/warehouse"
+
+
 def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), _database(),
-                              fresh_dir(spark, "warehouse"))
+    """Put the stored tables in force as the warehouse, in place of what was there; return the row counts."""
+    database = W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), _warehouse(spark))
+    return W.stored_counts(spark, database, list(ARCHIVE_SCHEMAS))
 
 
 def warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
-    """All fixed reports, general and for the busiest listener, from a newly loaded warehouse."""
-    database = _database()
-    W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), database, fresh_dir(spark, "warehouse"))
-    cat = W.warehouse_catalogue(spark, database)
+    """All fixed reports, general and for the busiest listener, from the newly loaded warehouse."""
+    cat = W.warehouse_catalogue(spark, W.reload_warehouse(spark, ST.archive_tables(_cat(spark, root)), _warehouse(spark)))
     return R.fixed_reports(cat, R.busiest_owner(cat.playlists))
 
 
 def _collected_warehouse(spark: SparkSession, root: str) -> Catalogue:
     """The landed responses collected to archive text and loaded into the warehouse from there."""
     archive = CO.run_collection(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
-    database = _database()
-    W.load_archive(spark, f"{archive}/music_data", database, fresh_dir(spark, "warehouse"))
-    return W.warehouse_catalogue(spark, database)
+    return W.warehouse_catalogue(spark, W.load_archive(spark, f"{archive}/music_data", _warehouse(spark)))
 
 
 def collected_top_playlists(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,7 @@ from tunefold.plans import reports as R
 from tunefold.plans import storage as ST
 from tunefold.session import fresh_dir, run_concurrently, shared_root, written
 from tunefold.sources import warehouse as W
+from tunefold.sources.account_table import AccountTable
 from tunefold.sources.archive import ARCHIVE_SCHEMAS
 from tunefold.sources.tables import Catalogue, read_table
 from tunefold.streaming import jobs as SJ
@@ -43,6 +44,15 @@ def _cat(spark: SparkSession, root: str) -> Catalogue:
     return Catalogue(spark, root)
 
 
+def _input_key(spark: SparkSession, root: str, *tables: str, extra: str = "") -> str:
+    """Stands for the files of some tables: once rows are added or replaced it is another, and what was kept under it starts anew."""
+    parts = [root.rstrip("/"), extra]
+    for table in tables:
+        files = read_table(spark, root, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts += map(str, files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 # ---------------------------------------------------------------- reports
 
 def user_top_genres(spark: SparkSession, root: str) -> DataFrame:
@@ -327,16 +337,29 @@ def account_lookup(spark: SparkSession, root: str) -> DataFrame:
     return AC.account_lookup(_account_requests(spark, root), _roster(spark, root))
 
 
+def _changed_accounts(spark: SparkSession, root: str, name: str, change) -> DataFrame:
+    """The stored account table ``name`` after all requests of ``root``, each applied once however often the job runs.
+
+    It starts from the roster of the same tables. The jobs below answer
+    different questions about one list of requests, so each keeps its own table.
+    """
+    folder = f"{shared_root(spark)}/{name}-{_input_key(spark, root, 'owners', 'account_requests')}"
+    return AccountTable(spark, folder, _roster(spark, root)).apply(_account_requests(spark, root), change)
+
+
 def account_insert(spark: SparkSession, root: str) -> DataFrame:
-    return written(AC.account_insert(_account_requests(spark, root), _roster(spark, root)), "accounts")
+    """Add accounts for create requests whose id is free; return the whole table."""
+    return _changed_accounts(spark, root, "created-accounts", AC.account_insert)
 
 
 def account_update(spark: SparkSession, root: str) -> DataFrame:
-    return written(AC.account_update(_account_requests(spark, root), _roster(spark, root)), "accounts")
+    """Replace the passwords of existing accounts; return the whole table."""
+    return _changed_accounts(spark, root, "updated-accounts", AC.account_update)
 
 
 def account_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return AC.maintain_accounts(_account_requests(spark, root), _roster(spark, root), fresh_dir(spark, "accounts"))
+    """Apply all requests in order of time and answer the lookups; return the whole table."""
+    return _changed_accounts(spark, root, "accounts", AC.account_maintenance)
 
 
 # ---------------------------------------------------------------- sketches
@@ -436,17 +459,9 @@ def collect_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resume_dir(spark: SparkSession, root: str) -> str:
-    """A work folder fixed by the input files and the parameters.
-
-    A restart finds its progress there; once responses are added or replaced
-    the folder is another, and the collection starts anew.
-    """
-    files = spark.read.parquet(_responses_path(root)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    key = hashlib.md5(f"{_responses_path(root)}|{state[0]}|{state[1]}|{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|"
-                      f"{C.DEFAULT_MAX_SIZE}|{CO.FORMAT_VERSION}".encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/collect-resumable-{key}"
+    """A work folder fixed by the input files and the parameters, where a restart finds its progress."""
+    limits = f"{C.DEFAULT_PER_USER}|{C.DEFAULT_MIN_SIZE}|{C.DEFAULT_MAX_SIZE}|{CO.FORMAT_VERSION}"
+    return f"{shared_root(spark)}/collect-resumable-{_input_key(spark, root, 'api_responses', extra=limits)}"
 
 
 def resume_collection(spark: SparkSession, root: str) -> DataFrame:

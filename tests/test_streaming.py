@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.helpers import responses, track_item
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
 from tunefold.sources.tables import read_table
+from tunefold.sources.versions import Versions
 from tunefold.streaming import jobs as SJ
+from tunefold.streaming.changes import FAN, Changes, Table, newest
 
 N_FILES = 4
 
@@ -69,3 +72,51 @@ def test_stream_jobs_resume_and_end_equal_to_batch(spark, landing):
 
     again = SJ.stream_track_catalogue(spark, landing["now"], out, files_per_batch=1)
     assert _rows(again) == _rows(tracks)
+
+
+def _land(spark, landing, name, rows):
+    responses(spark, rows).coalesce(1).write.parquet(os.path.join(landing, "drafts", name))
+    (file,) = [f for f in os.listdir(os.path.join(landing, "drafts", name)) if f.endswith(".parquet")]
+    os.makedirs(os.path.join(landing, "now"), exist_ok=True)
+    shutil.copy(os.path.join(landing, "drafts", name, file), os.path.join(landing, "now", f"{name}.parquet"))
+
+
+def _page(*ids, last=True):
+    return {"items": [track_item(t) for t in ids], "next": None if last else "more"}
+
+
+def test_a_parent_loses_and_regains_its_tracks(spark):
+    """The parent's id holds an entity that cleaning changes. All ids are made up."""
+    landing, parent = tempfile.mkdtemp(prefix="landing-"), "P&amp;Q |1"
+
+    def tracks():
+        return {r["id"] for r in SJ.stream_track_catalogue(spark, f"{landing}/now", f"{landing}/out").collect()}
+
+    _land(spark, landing, "a", [("playlist_tracks", parent, 0, 200, _page("t1", "t2", last=False), 0), ("playlist_tracks", parent, 1, 200, _page("t3"), 0),
+                                ("playlist_tracks", "other", 0, 200, _page("t1"), 0)])
+    assert tracks() == {"t1", "t2", "t3"}
+    _land(spark, landing, "b", [("playlist_tracks", parent, 1, 500, "broken", 5)])
+    assert tracks() == {"t1"}
+    _land(spark, landing, "c", [("playlist_tracks", parent, 1, 200, _page("t4"), 9), ("playlist_tracks", parent, 0, 404, "{}", -5)])
+    assert tracks() == {"t1", "t2", "t4"} == tracks()
+
+
+def test_a_small_batch_over_a_large_state_writes_little(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(spark, landing, "a", [("playlist_tracks", f"p{p}", 0, 200, _page(*[f"t{p}-{i}" for i in range(50)]), 0) for p in range(200)])
+    SJ.stream_track_catalogue(spark, f"{landing}/now", f"{landing}/out")
+    _land(spark, landing, "b", [("playlist_tracks", "p7", 0, 200, _page(*[f"t7-{i}" for i in range(49)], "new"), 5), ("playlist_tracks", "p8", 0, 200, _page(*[f"t8-{i}" for i in range(50)]), 5)])
+    assert SJ.stream_track_catalogue(spark, f"{landing}/now", f"{landing}/out").count() == 10_000
+    state = Versions(spark, f"{landing}/out/catalogue").read()
+    sizes = {name: [spark.read.parquet(folder).count() for _, folder in state[name]] for name in ("responses", "copies", "tracks")}
+    assert sizes == {"responses": [200, 2], "copies": [10_000, 2], "tracks": [10_000, 2]}
+
+
+def test_folders_of_equal_standing_are_merged(spark, tmp_path):
+    table = Table("id STRING, n INT, batch LONG", "id", newest("id"))
+    changes = Changes(spark, str(tmp_path), {"t": table})
+    for batch in range(FAN + 1):
+        changes.append(batch, {"t": spark.createDataFrame([("same", batch, batch), (f"own{batch}", batch, batch)], table.schema)})
+    assert [level for level, _ in Versions(spark, str(tmp_path)).read()["t"]] == [1, 0]
+    assert {tuple(r) for r in changes.read("t").select("id", "n").collect()} == {("same", FAN), *((f"own{b}", b) for b in range(FAN + 1))}
+    assert changes.read("t", spark.createDataFrame([("own3",)], "id string")).count() == 1 and changes.last_batch() == FAN

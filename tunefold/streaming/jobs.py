@@ -1,81 +1,44 @@
 """Continuous versions of the crawl-health, quarantine and track-catalogue jobs.
 
-Responses are read as a file stream.  Results are kept as versioned Parquet
-tables under one output folder: micro-batch ``b`` writes version ``v=b`` from
-version ``v<b`` and the batch's rows.  A batch that is re-run after a failure
-(Spark replays an uncommitted batch with the same id) writes a new attempt of
-its own version, computed from the same earlier version, so restarting from
-the checkpoint neither loses nor duplicates rows; nothing is ever deleted.
-
-Lateness never drops data: there is no watermark.  Quarantine and track
-catalogue are maintained per parent (kind, parent_id): a micro-batch
-recomputes only the parents it touched, from their current pages, which is
-exactly what the batch job computes for them; a parent becomes complete when
-its missing page lands and loses its items again if a later copy fails.
+Responses are read as a file stream. Results are kept as changes (see
+``changes``): a micro-batch writes what it changed, and all of it comes into
+force in one step under the batch's number. A batch that Spark repeats after a
+failure is either skipped or computed from the same earlier state, so a restart
+from the checkpoint neither loses nor duplicates rows; nothing is ever deleted.
+
+Lateness never drops data: there is no watermark. Quarantine and track
+catalogue are maintained per parent: a micro-batch recomputes only the parents
+it touched, from their current pages, which is exactly what the batch job
+computes for them; a parent becomes complete when its missing page lands and
+loses its items again if a later copy fails.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunefold.functions.text import clean_text
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
+from tunefold.session import written
 from tunefold.sources.tables import SCHEMAS
+from tunefold.sources.versions import Versions
+from tunefold.streaming.changes import Changes, Table, newest
 
-UNIT = ("kind", "parent_id")
-
-
-class VersionedTable:
-    """A table kept as ``<path>/v=<n>`` folders; the newest complete version is current."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _complete(self) -> dict[int, str]:
-        """version -> one complete attempt folder of it (all attempts of a version are equal)."""
-        base = self._Path(self.path)
-        if not self._fs.exists(base):
-            return {}
-        out = {}
-        for vs in self._fs.listStatus(base):
-            name = vs.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            for at in sorted(self._fs.listStatus(vs.getPath()), key=lambda st: st.getPath().getName()):
-                if self._fs.exists(self._Path(at.getPath(), "_SUCCESS")):
-                    out[int(name[2:])] = at.getPath().toString()
-                    break
-        return out
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` if given); empty if none."""
-        done = {v: p for v, p in self._complete().items() if before is None or v < before}
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(done[max(done)])
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/v={version}/a={uuid.uuid4().hex[:12]}")
 
+RESPONSE_DDL = ("kind STRING, parent_id STRING, page_no INT, status INT, body STRING, "
+                "fetched_at TIMESTAMP, landed_at TIMESTAMP")
 
 
-def _without_units(df: DataFrame, units: DataFrame) -> DataFrame:
-    u = units.select(*[F.col(k).alias(f"_u_{k}") for k in UNIT])
-    cond = (df["kind"].eqNullSafe(u["_u_kind"])) & (df["parent_id"].eqNullSafe(u["_u_parent_id"]))
-    return df.join(u, cond, "left_anti")
+def unit_of(kind: str = "kind", parent_id: str = "parent_id", page_no: str = "page_no") -> Column:
+    """Stands for the responses that only count together: all pages of a parent, or a single batch of objects.
 
-
-def _only_units(df: DataFrame, units: DataFrame) -> DataFrame:
-    u = units.select(*[F.col(k).alias(f"_u_{k}") for k in UNIT])
-    cond = (df["kind"].eqNullSafe(u["_u_kind"])) & (df["parent_id"].eqNullSafe(u["_u_parent_id"]))
-    return df.join(u, cond, "left_semi")
+    Parents are told apart by their cleaned id, as they are in the records taken from their pages.
+    """
+    page = F.when(~F.col(kind).isin(*RS.PAGED_KINDS), F.col(page_no).cast("string"))
+    return F.concat_ws("\n", F.col(kind), F.coalesce(clean_text(parent_id), F.lit("")), page)
 
 
 def response_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,20 +66,16 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
-# ---------------------------------------------------------------- shared per-parent state
+# ---------------------------------------------------------------- responses by unit
 
-_LATEST_DDL = ("kind STRING, parent_id STRING, page_no INT, status INT, body STRING, "
-               "fetched_at TIMESTAMP, landed_at TIMESTAMP")
+RESPONSES = Table(f"{RESPONSE_DDL}, unit STRING", "unit", lambda rows: RS.latest_responses(rows).withColumn("unit", unit_of()))
 
 
-def _advance_latest(latest: VersionedTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch into the current responses; return (touched units, their current responses)."""
-    prev = latest.read(before=batch_id)
-    units = batch.select(*UNIT).distinct()
-    touched_now = RS.latest_responses(_only_units(prev, units).unionByName(batch.select(*RS.RESPONSE_COLUMNS)))
-    latest.write(_without_units(prev, units).unionByName(touched_now), batch_id)
-    cur = latest.read()
-    return units, _only_units(cur, units)
+def _landed(changes: Changes, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The latest responses of a batch, and those of all its units before and after it."""
+    landed = written(RS.latest_responses(batch).withColumn("unit", unit_of()), "landed")
+    before = written(changes.read("responses", landed), "before")
+    return landed, before, RS.latest_responses(before.unionByName(landed)).withColumn("unit", unit_of())
 
 
 # ---------------------------------------------------------------- crawl health
@@ -127,58 +86,60 @@ def stream_crawl_health(spark: SparkSession, responses_path: str, out: str,
     counts = (response_stream(spark, responses_path, files_per_batch)
               .groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "kind", "status")
               .agg(F.count(F.lit(1)).alias("responses")))
-    table = VersionedTable(spark, f"{out}/crawl_health",
-                           "window_start TIMESTAMP, kind STRING, status INT, responses BIGINT")
+    versions = Versions(spark, f"{out}/crawl_health")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # complete mode: each batch carries the whole, current aggregate
-        table.write(batch, batch_id)
+        # complete mode: each batch carries the whole, current aggregate of a row per hour, kind and status
+        batch.write.parquet(folder := versions.new_folder("counts"))
+        versions.publish({"counts": folder})
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(handle)
          .option("checkpointLocation", f"{out}/_checkpoints/crawl_health")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return table.read()
+    schema, state = "window_start TIMESTAMP, kind STRING, status INT, responses BIGINT", versions.read()
+    return spark.read.schema(schema).parquet(state["counts"]) if state else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- quarantine
 
-_REJECT_DDL = "kind STRING, parent_id STRING, page_no INT, pos INT, reason STRING"
+REJECTIONS = Table("kind STRING, parent_id STRING, page_no INT, pos INT, reason STRING, unit STRING, batch LONG", "unit", newest("unit"))
 
 
 def stream_rejections(spark: SparkSession, responses_path: str, out: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """The quarantine (``rejected_records``) kept current as responses land."""
-    latest = VersionedTable(spark, f"{out}/latest", _LATEST_DDL)
-    quarantine = VersionedTable(spark, f"{out}/quarantine", _REJECT_DDL)
+    changes = Changes(spark, f"{out}/rejections", {"responses": RESPONSES, "rejections": REJECTIONS})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        units, current = _advance_latest(latest, batch, batch_id)
-        prev = quarantine.read(before=batch_id)
-        quarantine.write(_without_units(prev, units).unionByName(X.rejected_records(current)), batch_id)
+        if batch_id <= changes.last_batch():
+            return  # its changes were in force before the stream noted that it was done
+        landed, _, now = _landed(changes, batch)
+        found = X.rejected_records(written(now, "current")).withColumn("unit", unit_of())
+        units = landed.select("unit").distinct()  # one whose last rejection is gone keeps a row without a reason
+        changes.append(batch_id, {"responses": landed, "rejections": units.join(found, "unit", "left").select(
+            "kind", "parent_id", "page_no", "pos", "reason", "unit", F.lit(batch_id).cast("long").alias("batch"))})
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/rejections", handle)
-    return quarantine.read()
+    return changes.read("rejections").where("reason is not null").select("kind", "parent_id", "page_no", "pos", "reason")
 
 
 # ---------------------------------------------------------------- track catalogue
 
-_COPY_DDL = ("kind STRING, parent_id STRING, page_no INT, pos INT, id STRING, name STRING, album_id STRING, "
-             "added TIMESTAMP, duration_ms INT, track_number INT, explicit BOOLEAN, popularity INT, "
-             "artist_ids ARRAY<STRING>")
 _TRACK_DDL = ("id STRING, name STRING, album_id STRING, added TIMESTAMP, duration_ms INT, track_number INT, "
               "explicit BOOLEAN, popularity INT, artist_ids ARRAY<STRING>")
+# A track that a parent no longer lists keeps a row there without a place, one that no parent lists a row without a name.
+COPIES = Table(f"{_TRACK_DDL}, kind STRING, parent_id STRING, page_no INT, pos INT, batch LONG", "id", newest("id", "kind", "parent_id"))
+TRACKS = Table(f"{_TRACK_DDL}, batch LONG", "id", newest("id"))
 
 
 def _track_copies(current: DataFrame) -> DataFrame:
     """Every playlist and album track copy of the given responses, tagged with its parent."""
-    items = RS.all_items(current)
+    items = written(RS.all_items(current), "items")
     pt = X.extract_playlist_tracks(items).select(
-        F.lit("playlist_tracks").alias("kind"), F.col("playlist_id").alias("parent_id"), "page_no", "pos",
-        *C.TRACK_COLUMNS, "artist_ids")
+        *C.TRACK_COLUMNS, "artist_ids", F.lit("playlist_tracks").alias("kind"), F.col("playlist_id").alias("parent_id"), "page_no", "pos")
     at = X.extract_album_tracks(items).select(
-        F.lit("album_tracks").alias("kind"), F.col("album_id").alias("parent_id"), "page_no", "pos",
-        *C.TRACK_COLUMNS, "artist_ids")
+        *C.TRACK_COLUMNS, "artist_ids", F.lit("album_tracks").alias("kind"), F.col("album_id").alias("parent_id"), "page_no", "pos")
     return pt.unionByName(at)
 
 
@@ -188,27 +149,40 @@ def _merge_copies(copies: DataFrame) -> DataFrame:
     return C.merge_tracks(p.drop("kind"), a.drop("kind"))
 
 
+def _place() -> Column:
+    """Stands for a track at a parent, also one without an id."""
+    return F.concat_ws("\n", "kind", F.coalesce("parent_id", F.lit("")), "id").alias("place")
+
+
+def _changed_copies(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The copies ``now`` of tracks whose copies at a parent are not the same as ``before``; a row without a place if there are none."""
+    both = before.withColumn("side", F.lit(-1)).unionByName(now.withColumn("side", F.lit(1)))
+    moved = both.groupBy(*before.columns).agg(F.sum("side").alias("side")).where("side != 0").select("id", "kind", "parent_id").distinct()
+    listed = now.select(_place(), F.struct(*before.columns).alias("copy"))
+    known = [F.col(c) if c in ("id", "kind", "parent_id") else F.lit(None).cast(kind).alias(c) for c, kind in before.dtypes]
+    both_sides = moved.select(_place(), F.struct(*known).alias("gone")).join(listed, "place", "left")
+    return both_sides.select(F.coalesce("copy", "gone").alias("copy")).select("copy.*").distinct()
+
+
 def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """The merged track catalogue (``merge_tracks``) kept current as responses land.
 
-    Copies are stored per parent.  A batch replaces the copies of the parents
-    it touched, then re-merges only the track ids whose copies changed.
+    A batch writes its responses, the copies of tracks that it changed, and
+    these tracks merged anew, however many are stored.
     """
-    latest = VersionedTable(spark, f"{out}/latest", _LATEST_DDL)
-    copies = VersionedTable(spark, f"{out}/copies", _COPY_DDL)
-    tracks = VersionedTable(spark, f"{out}/tracks", _TRACK_DDL)
+    changes = Changes(spark, f"{out}/catalogue", {"responses": RESPONSES, "copies": COPIES, "tracks": TRACKS})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        units, current = _advance_latest(latest, batch, batch_id)
-        prev_copies = copies.read(before=batch_id)
-        fresh = _track_copies(current)
-        affected = (_only_units(prev_copies, units).select("id").unionByName(fresh.select("id")).distinct())
-        copies.write(_without_units(prev_copies, units).unionByName(fresh), batch_id)
-        all_copies = copies.read()
-        remerged = _merge_copies(all_copies.join(affected, "id", "left_semi"))
-        prev_tracks = tracks.read(before=batch_id)
-        tracks.write(prev_tracks.join(affected, "id", "left_anti").unionByName(remerged), batch_id)
+        if batch_id <= changes.last_batch():
+            return  # its changes were in force before the stream noted that it was done
+        number = F.lit(batch_id).cast("long").alias("batch")
+        landed, before, now = _landed(changes, batch.where(F.col("kind").isin("playlist_tracks", "album_tracks")))
+        changed = written(_changed_copies(_track_copies(before), _track_copies(written(now, "current"))).select("*", number), "copies")
+        others = changes.read("copies", changed).withColumn("place", _place()).join(changed.select(_place()), "place", "left_anti").drop("place")
+        merged = _merge_copies(others.unionByName(changed).where("page_no is not null").drop("batch"))
+        tracks = changed.select("id").distinct().join(merged, "id", "left").select(*merged.columns, number)
+        changes.append(batch_id, {"responses": landed, "copies": changed, "tracks": tracks})
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/tracks", handle)
-    return tracks.read()
+    return changes.read("tracks").where("duration_ms is not null").drop("batch")

@@ -27,9 +27,11 @@ from tunefold.operators import recordings as RC
 from tunefold.operators import responses as RS
 from tunefold.operators import sketches as SK
 from tunefold.plans import catalogue as K
+from tunefold.plans import chart as CH
 from tunefold.plans import collection as CO
 from tunefold.plans import merge as M
 from tunefold.plans import refetch as RF
+from tunefold.plans import removal as RM
 from tunefold.plans import reports as R
 from tunefold.plans import storage as ST
 from tunefold.session import fresh_dir, run_concurrently, shared_root, written
@@ -37,6 +39,7 @@ from tunefold.sources import warehouse as W
 from tunefold.sources.account_table import AccountTable
 from tunefold.sources.archive import ARCHIVE_SCHEMAS
 from tunefold.sources.tables import Catalogue, read_table
+from tunefold.sources.versions import Versions
 from tunefold.streaming import jobs as SJ
 
 
@@ -438,16 +441,49 @@ def collect_and_report(spark: SparkSession, root: str) -> DataFrame:
     return R.report_cards(_collected_warehouse(spark, root))
 
 
+def _archive(spark: SparkSession) -> str:
+    """The folder of the one stored archive that the jobs below replace; ``merge.open_catalogue`` reads it."""
+    return f"{shared_root(spark)}/archive"
+
+
+def _merged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    new = CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
+    return M.merge_catalogues(_cat(spark, root), new)
+
+
 def merge_archive(spark: SparkSession, root: str) -> DataFrame:
     """Merge a new collection into the stored archive; return each merged genre's artists and playlist entries."""
-    new = CO.stage_catalogue(spark, CO.read_responses(spark, _responses_path(root)), fresh_dir(spark, "collect"))
-    return M.genre_reach(M.merge_archive(_cat(spark, root), new))
+    return M.genre_reach(M.store_catalogue(_merged(spark, root), _archive(spark)))
+
+
+def remove_listener(spark: SparkSession, root: str) -> DataFrame:
+    """Take the busiest listener out of the stored archive; return how many rows of each table went and are left."""
+    cat = _cat(spark, root)
+    left = RM.without_listener(cat, R.busiest_owner(cat.playlists))
+    return RM.removal_report(cat, M.store_catalogue(left, _archive(spark)))
+
+
+def genre_chart(spark: SparkSession, root: str) -> DataFrame:
+    """How each genre moved in the chart after a new collection came in and the busiest listener left."""
+    cat = _cat(spark, root)
+    merged = M.store_catalogue(_merged(spark, root), _archive(spark))
+    left = M.store_catalogue(RM.without_listener(merged, R.busiest_owner(cat.playlists)), _archive(spark))
+    return _kept(CH.updated_chart(R.genre_occurrences(cat, None), CH.chart_change(cat, left)), "genre-chart")
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the stored table ``name`` in place of the old one, once it is written."""
+    versions = Versions(df.sparkSession, f"{shared_root(df.sparkSession)}/{name}")
+    df.write.parquet(folder := versions.new_folder(name))
+    versions.publish({name: folder})
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Add the tracks of new responses to the stored track table."""
     items = _written_items(spark, root)
     merged = C.merge_tracks(X.extract_playlist_tracks(items), X.extract_album_tracks(items))
-    return written(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
+    return _kept(C.upsert_tracks(_cat(spark, root).tracks, merged), "tracks")
 
 
 # ---------------------------------------------------------------- collection

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.operators.curate import number_genres
-from tunefold.session import fresh_dir, run_concurrently, written
+from tunefold.session import run_concurrently, written
 from tunefold.sources.tables import CATALOGUE_TABLES, SCHEMAS, Catalogue
+from tunefold.sources.versions import Versions
 from tunefold.sources.warehouse import CATALOGUE_NAMES
 
 ENTITIES = ("albums", "artists", "playlists", "tracks")
@@ -45,18 +46,30 @@ def merge_catalogues(held: Catalogue, new: dict[str, DataFrame]) -> dict[str, Da
 
 
 def store_catalogue(tables: dict[str, DataFrame], folder: str) -> Catalogue:
-    """Write all ten tables below a new ``folder``, in the layout of a stored catalogue, and open it.
+    """Make the ten tables the stored archive below ``folder``, in place of what was there, and open it.
 
-    Only a catalogue that is returned is complete; the caller goes on from it
-    in place of the old one, which stays as it was.
+    They come into force together once all are written; a failure leaves the old archive as it was.
     """
-    run_concurrently({name: partial(tables[name].write.parquet, f"{folder}/{name}.parquet") for name in CATALOGUE_TABLES})
-    return Catalogue(tables["genres"].sparkSession, folder)
+    spark = tables["genres"].sparkSession
+    versions = Versions(spark, folder)
+    before, state = versions.number(), {name: versions.new_folder(name) for name in CATALOGUE_TABLES}
+    run_concurrently({name: partial(tables[name].write.parquet, state[name]) for name in CATALOGUE_TABLES})
+    versions.publish(state, before)
+    return _opened(spark, state)
 
 
-def merge_archive(held: Catalogue, new: dict[str, DataFrame]) -> Catalogue:
-    """Merge and store; see ``merge_catalogues``."""
-    return store_catalogue(merge_catalogues(held, new), fresh_dir(held.spark, "merged"))
+def open_catalogue(spark: SparkSession, folder: str) -> Catalogue:
+    """The archive in force below ``folder``, to report from or to go on with."""
+    return _opened(spark, Versions(spark, folder).read())
+
+
+def _opened(spark: SparkSession, state: dict[str, str]) -> Catalogue:
+    return Catalogue(spark, "", {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in state.items()})
+
+
+def merge_archive(held: Catalogue, new: dict[str, DataFrame], folder: str) -> Catalogue:
+    """Merge and make the result the stored archive below ``folder``; see ``merge_catalogues``."""
+    return store_catalogue(merge_catalogues(held, new), folder)
 
 
 def genre_reach(cat: Catalogue) -> DataFrame:

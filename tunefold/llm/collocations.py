@@ -26,9 +26,11 @@ MOST_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 NO_LANGUAGE = "und"
 _ENDS = b".,;:!?\n\v\f\r"
 _TO_POINT = bytes.maketrans(_ENDS, b"." * len(_ENDS))
-_ROWS, _BYTES = 10_000, 8 << 20
+_ROWS, _BYTES = 10_000, 4 << 20
+# Rows that a task hands to Spark at once.
+_OUT = 1 << 15
 # Windows are sorted in runs of so many places, so that three word numbers fit into 63 bits.
-_RUN = 1 << 20
+_RUN = 1 << 19
 
 
 def split_words(text: str) -> list[bytes]:
@@ -54,6 +56,12 @@ def _shards(batches):
             yield lang, labels, known, coded.indices.to_numpy()
 
 
+def _cut(columns: list[pa.Array], names: list[str]):
+    """The columns as batches of bounded size."""
+    batch = pa.RecordBatch.from_arrays(columns, names)
+    return (batch.slice(start, _OUT) for start in range(0, batch.num_rows, _OUT))
+
+
 def _neighbour_keys(labels: np.ndarray) -> np.ndarray:
     """A hash for every two words that follow each other, 0 where a piece ends between them."""
     first, second = labels[:-1], labels[1:]
@@ -72,7 +80,7 @@ def _counts(docs: DataFrame) -> DataFrame:
             langs = pa.repeat(pa.scalar(lang, pa.string()), len(real) + 1)
             words = pa.array([*(known[i] for i in real), None], pa.binary()).cast(pa.string())
             nothing = pa.nulls(len(keys), pa.string())
-            yield pa.RecordBatch.from_arrays(
+            yield from _cut(
                 [pa.concat_arrays([langs, nothing]), pa.concat_arrays([words, nothing]), pa.array(np.concatenate([labels[real], [np.uint64(0)], keys]).view(np.int64)),
                  pa.array(np.concatenate([times[real], [times[real].sum()], pairs]))], ["lang", "word", "key", "n"])
 
@@ -120,7 +128,7 @@ def _windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 joined = (keys != 0) & in_filter(shared.value, keys)
                 rows, times = shard_windows(run, joined, _RUN)
                 if len(rows):
-                    yield pa.RecordBatch.from_arrays([_packed(rows), pa.array(times)], ["window", "n"])
+                    yield from _cut([_packed(rows), pa.array(times)], ["window", "n"])
 
     return docs.select("lang", "text").mapInArrow(cut, "window binary, n long")
 

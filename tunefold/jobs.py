@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tunefold.functions.text import clean_text as _clean
 from tunefold.operators import accounts as AC
 from tunefold.operators import companions as CP
+from tunefold.operators import copies as CY
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import normalise as N
+from tunefold.operators import reach as RE
 from tunefold.operators import recordings as RC
 from tunefold.operators import responses as RS
 from tunefold.operators import sketches as SK
@@ -151,6 +153,12 @@ def companion_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return CP.companion_suggestions(cat.playlists, written(cat.playlist_tracks, "entries"), cat.tracks)
 
 
+def playlist_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which playlists hold nearly the same tracks as another one."""
+    cat = _cat(spark, root)
+    return CY.playlist_copies(cat.playlists, cat.playlist_tracks)
+
+
 def owner_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.owner_summary(_cat(spark, root))
 
@@ -316,6 +324,12 @@ def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
     return RF.refetch_plan(latest, pages, records, selected).union(RF.missing_seeds(items))
 
 
+def crawl_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Whom a crawl reaches from the listener who follows most others, and who is not crawled yet."""
+    links = written(RE.follows(_items(spark, root)), "follows")
+    return RE.crawl_reach(read_table(spark, root, "api_responses"), links, RE.most_following(links))
+
+
 def album_tracks(spark: SparkSession, root: str) -> DataFrame:
     tracks = _cat(spark, root).tracks
     return tracks.select(F.col("album_id").alias("id"), F.col("id").alias("track_id"))

@@ -78,6 +78,27 @@ def test_links_within_a_large_group_of_near_copies_are_found(spark):
     assert 0.98 * links <= found.agg({"n_links": "sum"}).first()[0] <= links
 
 
+def test_links_are_found_with_many_reference_points(spark, monkeypatch):
+    monkeypatch.setattr(pivot_permutation, "LEAST_PIVOTS", 2000)
+    rng = np.random.default_rng(7)
+    near = rng.normal(size=(1000, 64))
+    vectors = np.concatenate([near, near + 0.25 * rng.normal(size=near.shape), rng.normal(size=(1000, 64))])
+    found = pivot_permutation.linked_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - len(vectors)
+    assert 0.95 * links <= found.agg({"n_links": "sum"}).first()[0] <= links
+
+
+def test_vectors_that_all_point_one_way_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    vectors = 3 + rng.normal(size=(600, 32))
+    vectors[300:] = vectors[:300] + 0.3 * rng.normal(size=(300, 32))
+    found = pivot_permutation.linked_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - len(vectors)
+    assert 0.95 * links <= found.agg({"n_links": "sum"}).first()[0] <= links
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 32))

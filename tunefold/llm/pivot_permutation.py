@@ -6,10 +6,14 @@ reference points lie apart: within a group of near copies there is one at most,
 however large the group. Each reference
 point has a list of the vectors it is near to; two vectors that share enough
 lists are compared by cosine, once, in the list of the first point they share.
+The number of reference points grows with the root of the number of vectors, so
+that lists stay short. Only vectors that all point nearly one way have few
+reference points, and are compared with most others.
 """
 
 from __future__ import annotations
 
+from math import isqrt
 from statistics import mode
 
 import numpy as np
@@ -22,10 +26,14 @@ from tunefold.llm.common import groups_of, in_blocks, written
 from tunefold.operators.components import connected_components
 
 MIN_COSINE = 0.93
-PIVOTS, NEAREST, SHARED = 256, 8, 2
-# Reference points come from about so many vectors and have cosines below this with each other.
-_SAMPLE, _APART = 4096, 0.8
+NEAREST, SHARED = 8, 2
+# Least and greatest number of reference points, and how many there are for the root of the number of vectors.
+LEAST_PIVOTS, MOST_PIVOTS, _PIVOT_RATE = 256, 16384, 4
+# Reference points are chosen among about so many vectors each and have cosines below this with each other.
+_SAMPLE, _APART = 4, 0.8
 _BLOCK = 1024
+# Cosines with reference points that are held at once.
+_CELLS = 1 << 22
 
 
 def _usable(vector: Column) -> Column:
@@ -41,16 +49,17 @@ def _units(column: pa.Array, dims: int) -> np.ndarray:
 
 
 def _reference_points(vectors: DataFrame) -> np.ndarray:
-    """At most ``PIVOTS`` unit vectors of the most common length that lie apart, the same on every run."""
-    place, places = F.shiftrightunsigned(F.xxhash64("embedding"), 1), (1 << 63) - 1
-    bound = min(places, places * _SAMPLE // max(1, vectors.count()))
+    """Unit vectors of the most common length that lie apart, the same on every run."""
+    place, places, n = F.shiftrightunsigned(F.xxhash64("embedding"), 1), (1 << 63) - 1, max(1, vectors.count())
+    most = min(MOST_PIVOTS, max(LEAST_PIVOTS, _PIVOT_RATE * isqrt(n)))
+    bound = min(places, places * _SAMPLE * most // n)
     sample = [r["embedding"] for r in sorted(vectors.where(place <= bound).select(place.alias("place"), "embedding").collect())]
     if not sample:
         return np.zeros((0, 0))
     dims = mode(map(len, sample))
     units = _units(pa.array([v for v in sample if len(v) == dims]), dims)
     free, chosen = np.ones(len(units), bool), []
-    while free.any() and len(chosen) < PIVOTS:
+    while free.any() and len(chosen) < most:
         chosen.append(int(free.argmax()))
         free &= units @ units[chosen[-1]] < _APART
         free[chosen[-1]] = False
@@ -72,35 +81,41 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     shared_least = min(SHARED, nearest)
 
     def describe(batches):
-        for batch in batches:
-            if batch.num_rows:
-                order = np.argsort(-(_units(batch.column("embedding"), dims) @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
+        rows = _CELLS // len(pivots)
+        for whole in batches:
+            for batch in (whole.slice(start, rows) for start in range(0, whole.num_rows, rows)):
+                away = -(_units(batch.column("embedding"), dims) @ pivots.T)
+                some = np.argpartition(away, nearest - 1, axis=1)[:, :nearest]
+                order = np.take_along_axis(some, np.argsort(np.take_along_axis(away, some, 1), axis=1), 1).astype(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(0, order.size + 1, nearest, dtype=np.int32), pa.array(order.ravel()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "nearest"])
 
     def compare(batches):
         for group in groups_of(batches, ["label", "pivot", "i", "j"]):
-            ids, weights = group.column("id").to_pylist(), group.column("copies").to_numpy()
             units, pivot = _units(group.column("embedding"), dims), group.column("pivot")[0].as_py()
-            near = np.zeros((len(ids), len(pivots)), np.float32)
-            np.put_along_axis(near, np.array(group.column("nearest").to_pylist()), 1, 1)
-            part, across = group.column("part").to_numpy(), group.column("i")[0] != group.column("j")[0]
             linked = units @ units.T >= min_cosine
-            linked &= (near @ near.T >= shared_least) & (near[:, :pivot] @ near[:, :pivot].T == 0)
-            if across:
+            if group.column("i")[0] != group.column("j")[0]:
+                part = group.column("part").to_numpy()
                 linked &= part[:, None] != part
             np.fill_diagonal(linked, False)
             at = np.flatnonzero(linked.any(1))
             if not len(at):
                 continue
-            label = np.arange(len(ids))
+            group, linked = group.take(at), linked[np.ix_(at, at)]
+            points, places = np.unique(np.array(group.column("nearest").to_pylist()), return_inverse=True)
+            near = np.zeros((len(at), len(points)), np.float32)
+            np.put_along_axis(near, places.reshape(len(at), -1), 1, 1)
+            before = near[:, points < pivot]
+            linked &= (near @ near.T >= shared_least) & (before @ before.T == 0)
+            label, size = np.arange(len(at)), len(at)
             while True:  # everything linked in this block takes the lowest row number
-                lower = np.minimum(label[at], np.where(linked[at], label, len(ids)).min(1))
-                if (lower == label[at]).all():
+                lower = np.minimum(label, np.where(linked, label, size).min(1))
+                if (lower == label).all():
                     break
-                label[at] = lower
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[n] for n in at]), pa.array(linked[at] @ weights), pa.array([ids[n] for n in label[at]])], ["id", "n_near", "joined"])
+                label = lower
+            found, ids = np.flatnonzero(linked.any(1)), group.column("id").combine_chunks()
+            weights = linked[found] @ group.column("copies").to_numpy()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(found)), pa.array(weights), ids.take(pa.array(label[found]))], ["id", "n_near", "joined"])
 
     described = written(
         vectors.where(F.size("embedding") == dims).select("id", "label", "embedding", "copies")

@@ -31,6 +31,7 @@ from tunefold.operators import sketches as SK
 from tunefold.plans import catalogue as K
 from tunefold.plans import chart as CH
 from tunefold.plans import collection as CO
+from tunefold.plans import history as H
 from tunefold.plans import merge as M
 from tunefold.plans import refetch as RF
 from tunefold.plans import removal as RM
@@ -330,6 +331,13 @@ def crawl_reach(spark: SparkSession, root: str) -> DataFrame:
     return RE.crawl_reach(read_table(spark, root, "api_responses"), links, RE.most_following(links))
 
 
+def catalogue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the collected catalogue at the end of every day; ``history.tracks_on`` reads the stored tracks of any of them."""
+    responses = read_table(spark, root, "api_responses")
+    items = written(H.dated_items(responses), "dated-items")
+    return H.daily_counts(responses, items, _kept(H.dated_tracks(items), "track-history"))
+
+
 def album_tracks(spark: SparkSession, root: str) -> DataFrame:
     tracks = _cat(spark, root).tracks
     return tracks.select(F.col("album_id").alias("id"), F.col("id").alias("track_id"))

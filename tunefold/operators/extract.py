@@ -164,6 +164,11 @@ def _valid(items: DataFrame, kind: str) -> DataFrame:
     return _with_reason(mine, SPECS[kind]).filter(F.col("reason").isNull())
 
 
+def _place(items: DataFrame) -> list[str]:
+    """Where a record stands, and from when to when if the items tell."""
+    return [c for c in ("page_no", "pos", "since", "until") if c in items.columns]
+
+
 # ---------------------------------------------------------------- per record kind
 
 PLAYLIST_COLUMNS = ("id", "name", "description", "owner_id", "owner_name", "public", "followers", "total_tracks")
@@ -172,7 +177,7 @@ PLAYLIST_COLUMNS = ("id", "name", "description", "owner_id", "owner_name", "publ
 def playlist_records(items: DataFrame) -> DataFrame:
     """All valid playlist records, before de-duplication, with their response's fetched_at."""
     return _valid(items, "playlist").select(
-        "parent_id", "page_no", "pos", "fetched_at",
+        "parent_id", *_place(items), "fetched_at",
         _s("$.id").alias("id"), _s("$.name").alias("name"), _s("$.description").alias("description"),
         _s("$.owner.id").alias("owner_id"), _s("$.owner.display_name").alias("owner_name"),
         _b("$.public").alias("public"),
@@ -193,7 +198,7 @@ def extract_playlist_tracks(items: DataFrame) -> DataFrame:
     v = _valid(items, "playlist_tracks")
     album_id = F.when(J.is_string(J.get(F.col("item"), "$.track.album.id")), _s("$.track.album.id"))
     return v.select(
-        clean_text(F.col("parent_id")).alias("playlist_id"), "page_no", "pos",
+        clean_text(F.col("parent_id")).alias("playlist_id"), *_place(items),
         _s("$.track.id").alias("id"), _s("$.track.name").alias("name"),
         F.coalesce(album_id, F.lit("")).alias("album_id"),
         instant(_s("$.added_at")).alias("added"),
@@ -208,7 +213,7 @@ def extract_album_tracks(items: DataFrame) -> DataFrame:
     """Typed track records from complete album pages; album id from the request, no added or popularity."""
     v = _valid(items, "album_tracks")
     return v.select(
-        clean_text(F.col("parent_id")).alias("album_id"), "page_no", "pos",
+        clean_text(F.col("parent_id")).alias("album_id"), *_place(items),
         _s("$.id").alias("id"), _s("$.name").alias("name"),
         F.lit(None).cast("timestamp").alias("added"),
         _int(ALBUM_TRACK, "duration_ms").alias("duration_ms"),
@@ -222,7 +227,7 @@ def extract_albums(items: DataFrame) -> DataFrame:
     """Typed album records from album batches, identified by batch position."""
     v = _valid(items, "albums")
     return v.select(
-        "page_no", "pos", _s("$.id").alias("id"), _s("$.name").alias("name"),
+        *_place(items), _s("$.id").alias("id"), _s("$.name").alias("name"),
         _int(ALBUM, "total_tracks").alias("tracks"), _int(ALBUM, "popularity").alias("popularity"),
         _ids_of("$.artists").alias("artist_ids"),
     )
@@ -232,7 +237,7 @@ def extract_artists(items: DataFrame) -> DataFrame:
     """Typed artist records with cleaned, de-duplicated, sorted genres."""
     v = _valid(items, "artists")
     return v.select(
-        "page_no", "pos", _s("$.id").alias("id"), _s("$.name").alias("name"),
+        *_place(items), _s("$.id").alias("id"), _s("$.name").alias("name"),
         _int(ARTIST, "popularity").alias("popularity"), _int(ARTIST, "followers.total").alias("followers"),
         _genres_of("$.genres").alias("genres"),
     )

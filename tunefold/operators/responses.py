@@ -54,6 +54,26 @@ def spread(latest: DataFrame) -> DataFrame:
     return latest.withColumn("_pkey", pkey).repartition(n, "kind", "_pkey")
 
 
+def parsed_pages(responses: DataFrame) -> DataFrame:
+    """Paged responses with ``items``, whether they are ``good``, and whether one ``ends`` its parent's pages."""
+    pages = with_parsed_body(responses.filter(F.col("kind").isin(*PAGED_KINDS)))
+    items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
+    nxt = J.get(F.col("v"), "$.next")
+    return (pages.withColumn("items", F.when(F.col("good"), items))
+            .withColumn("good", F.col("good") & F.col("items").isNotNull())
+            .withColumn("ends", F.col("good") & (nxt.isNull() | J.is_json_null(nxt))))
+
+
+def parsed_batches(responses: DataFrame) -> DataFrame:
+    """Good single-object and batch responses with their objects as ``items``."""
+    good = with_parsed_body(responses.filter(F.col("kind").isin(*BATCH_KINDS))).filter("good")
+    members: Column = F.lit(None).cast("array<variant>")
+    for kind, path in BATCH_MEMBER.items():
+        members = F.when(F.col("kind") == kind, F.try_variant_get(F.col("v"), path, "array<variant>")) \
+            .otherwise(members)
+    return good.withColumn("items", F.when(F.col("kind") == "playlist", F.array(F.col("v"))).otherwise(members))
+
+
 def page_status(latest: DataFrame) -> DataFrame:
     """Paged responses with parse results and their parent's completeness.
 
@@ -64,12 +84,7 @@ def page_status(latest: DataFrame) -> DataFrame:
     good.  Both are window aggregates over the parent's pages: one shuffle by
     parent, after the copies have been collapsed by ``latest_responses``.
     """
-    pages = with_parsed_body(spread(latest).filter(F.col("kind").isin(*PAGED_KINDS)))
-    items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
-    nxt = J.get(F.col("v"), "$.next")
-    pages = (pages.withColumn("items", F.when(F.col("good"), items))
-             .withColumn("good", F.col("good") & F.col("items").isNotNull())
-             .withColumn("ends", F.col("good") & (nxt.isNull() | J.is_json_null(nxt))))
+    pages = parsed_pages(spread(latest))
     parent = Window.partitionBy("kind", "_pkey")  # the parent, for paged kinds
     pages = pages.withColumn("last_page", F.min(F.when(F.col("ends"), F.col("page_no"))).over(parent))
     in_range = F.col("good") & F.col("page_no").between(F.lit(0), F.col("last_page"))
@@ -93,14 +108,8 @@ def all_items(latest: DataFrame) -> DataFrame:
         F.col("good") & (~F.col("complete") | (F.col("page_no") <= F.col("last_page"))))
     paged = pages.select("kind", "parent_id", "page_no", "fetched_at", (~F.col("complete")).alias("incomplete"),
                          F.posexplode("items").alias("pos", "item"))
-    good = with_parsed_body(spread(latest).filter(F.col("kind").isin(*BATCH_KINDS))).filter("good")
-    members: Column = F.lit(None).cast("array<variant>")
-    for kind, path in BATCH_MEMBER.items():
-        members = F.when(F.col("kind") == kind, F.try_variant_get(F.col("v"), path, "array<variant>")) \
-            .otherwise(members)
-    members = F.when(F.col("kind") == "playlist", F.array(F.col("v"))).otherwise(members)
-    batched = good.select("kind", "parent_id", "page_no", "fetched_at", F.lit(False).alias("incomplete"),
-                          F.posexplode(members).alias("pos", "item"))
+    batched = parsed_batches(spread(latest)).select(
+        "kind", "parent_id", "page_no", "fetched_at", F.lit(False).alias("incomplete"), F.posexplode("items").alias("pos", "item"))
     cols = ("kind", "parent_id", "page_no", F.col("pos").cast("int").alias("pos"), "item", "fetched_at",
             "incomplete")
     return paged.select(*cols).unionByName(batched.select(*cols))

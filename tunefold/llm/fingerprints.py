@@ -2,17 +2,18 @@
 
 Each text gets a 64-bit fingerprint; near copies differ in few bits. Every
 distinct fingerprint is described by its Hamming distances to reference
-fingerprints. A reference covers one quarter of the bits, six references share
-a quarter, and distances are taken within it. Two fingerprints that differ in
-at most two bits agree in two quarters at least, so they have the same
-distances there: these form the key under which they meet. Pairs whose
-distances to any reference differ by more than two are discarded, and the rest
-are compared bit by bit.
+fingerprints. The bits are cut into six parts, each reference covers one part,
+six references share a part, and distances are taken within it. Two
+fingerprints that differ in at most two bits agree in four parts at least, so
+they have the same distances there: these form the key under which they meet.
+Four parts tell so much that unrelated fingerprints hardly ever meet, however
+many there are. Pairs whose distances to any reference differ by more than two
+are discarded, and the rest are compared bit by bit.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import chain, combinations, pairwise, repeat
 from random import Random
 
 import numpy as np
@@ -25,8 +26,9 @@ from tunefold.llm.common import slices, texts, written
 from tunefold.operators.components import connected_components
 
 SHINGLE, SEED, MAX_BITS = 3, 42, 2
-_QUARTERS, _WIDTH, _PIVOTS = 4, 16, 6
-# Keys with more fingerprints than this are resolved without comparing pairs.
+# Where the parts begin and end, and how many references each has.
+_BOUNDS, _PIVOTS = (0, 11, 22, 33, 44, 54, 64), 6
+# Only a large group of near copies fills a key with more fingerprints than this. It is resolved without comparing pairs.
 _CROWD = 64
 _ROWS, _BYTES = 256, 1 << 20
 
@@ -59,10 +61,13 @@ def document_fingerprints(docs: DataFrame, shingle: int = SHINGLE, seed: int = S
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, bits long")
 
 
-def _references() -> list[list[int]]:
-    """Six reference bit patterns for each quarter."""
+def _parts() -> list[tuple[int, list[int]]]:
+    """The mask and the reference bit patterns of each part."""
     random = Random(SEED)
-    return [[random.getrandbits(_WIDTH) << q * _WIDTH for _ in range(_PIVOTS)] for q in range(_QUARTERS)]
+    return [
+        (((1 << end - start) - 1) << start, [random.getrandbits(end - start) << start for _ in range(_PIVOTS)])
+        for start, end in pairwise(_BOUNDS)
+    ]
 
 
 def _signed(bits: int) -> int:
@@ -70,24 +75,17 @@ def _signed(bits: int) -> int:
 
 
 def _distances(bits: Column) -> list[list[Column]]:
-    """Hamming distances to the references of each quarter, within that quarter."""
-    masks = [((1 << _WIDTH) - 1) << q * _WIDTH for q in range(_QUARTERS)]
+    """Hamming distances to the references of each part, within that part."""
     return [
         [F.bit_count(bits.bitwiseXOR(F.lit(_signed(p))).bitwiseAND(F.lit(_signed(mask)))) for p in pivots]
-        for mask, pivots in zip(masks, _references())
+        for mask, pivots in _parts()
     ]
 
 
 def _keys(bits: Column) -> Column:
-    """For each two quarters, their distances packed into one number of five bits each, and which two they are."""
-    packed = []
-    for quarter in _distances(bits):
-        value = F.lit(0).cast("long")
-        for distance in quarter:
-            value = F.shiftleft(value, 5).bitwiseOR(distance.cast("long"))
-        packed.append(value)
-    pairs = combinations(range(_QUARTERS), 2)
-    return F.array(*[F.shiftleft(packed[i], 30).bitwiseOR(packed[j]).bitwiseOR(F.lit(n).cast("long") * (1 << 60)) for n, (i, j) in enumerate(pairs)])
+    """For each choice of all parts but ``MAX_BITS``, a hash of their distances and of which parts they are."""
+    chosen = combinations(_distances(bits), len(_BOUNDS) - 1 - MAX_BITS)
+    return F.array(*[F.xxhash64(F.lit(n), *chain(*parts)) for n, parts in enumerate(chosen)])
 
 
 def near_fingerprints(prints: DataFrame) -> DataFrame:

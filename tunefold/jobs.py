@@ -545,3 +545,7 @@ def stream_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_track_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return SJ.stream_track_catalogue(spark, _responses_path(root), fresh_dir(spark, "stream"))
+
+
+def stream_adding_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return SJ.stream_adding_sessions(spark, _responses_path(root), fresh_dir(spark, "stream"))

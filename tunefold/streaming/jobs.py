@@ -22,6 +22,7 @@ from tunefold.functions.text import clean_text
 from tunefold.operators import curate as C
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
+from tunefold.operators import sessions as S
 from tunefold.session import written
 from tunefold.sources.tables import SCHEMAS
 from tunefold.sources.versions import Versions
@@ -186,3 +187,60 @@ def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str,
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/tracks", handle)
     return changes.read("tracks").where("duration_ms is not null").drop("batch")
+
+
+# ---------------------------------------------------------------- adding sessions
+
+# A response that no longer holds a playlist keeps a row there without an owner, a playlist without entries
+# one without a time, and an owner without sessions one without a start.
+OWNED = Table("playlist_id STRING, owner_id STRING, fetched_at TIMESTAMP, parent_id STRING, page_no INT, pos INT, unit STRING, batch LONG",
+              "playlist_id", newest("playlist_id", "unit"))
+ENTRIES = Table("playlist_id STRING, added TIMESTAMP, n LONG, batch LONG", "playlist_id", newest("playlist_id"))
+SESSIONS = Table("owner_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, entries LONG, playlists LONG, batch LONG", "owner_id", newest("owner_id"))
+
+
+def _owned(items: DataFrame) -> DataFrame:
+    return X.playlist_records(items).withColumn("kind", F.lit("playlist")).select(
+        F.col("id").alias("playlist_id"), "owner_id", "fetched_at", "parent_id", "page_no", "pos", unit_of().alias("unit"))
+
+
+def _owners(owned: DataFrame) -> DataFrame:
+    """The owner of every playlist by its latest record."""
+    latest = F.max_by("owner_id", F.struct("fetched_at", "parent_id", "page_no", "pos"))
+    return owned.where("owner_id is not null").groupBy("playlist_id").agg(latest.alias("owner_id"))
+
+
+def stream_adding_sessions(spark: SparkSession, responses_path: str, out: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """When listeners add tracks to their playlists (``adding_sessions``), kept current as responses land.
+
+    A batch works out the sessions of the listeners whose playlists it changed
+    anew, so a late page can join two sessions and a failed copy take entries away.
+    """
+    changes = Changes(spark, f"{out}/sessions", {"responses": RESPONSES, "owned": OWNED, "entries": ENTRIES, "sessions": SESSIONS})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= changes.last_batch():
+            return  # its changes were in force before the stream noted that it was done
+        number = F.lit(batch_id).cast("long").alias("batch")
+        landed, before, now = _landed(changes, batch.where(F.col("kind").isin("playlist", "playlist_tracks")))
+        items = written(RS.all_items(written(now, "current")), "items")
+
+        found = _owned(items)
+        gone = _owned(RS.all_items(before)).join(found, ["playlist_id", "unit"], "left_anti").withColumn("owner_id", F.lit(None).cast("string"))
+        owned = written(found.unionByName(gone).select("*", number), "owned")
+        listed = landed.where("kind = 'playlist_tracks'").select(clean_text("parent_id").alias("playlist_id")).distinct()
+        entries = written(listed.join(S.playlist_entries(X.extract_playlist_tracks(items)), "playlist_id", "left").select("*", number), "entries")
+
+        held = changes.read("owned")
+        owners = written(_owners(held.join(owned, ["playlist_id", "unit"], "left_anti").unionByName(owned)), "owners")
+        touched = owned.select("playlist_id").union(entries.select("playlist_id")).distinct()
+        listeners = written(_owners(held).union(owners).join(touched, "playlist_id", "left_semi").select("owner_id").distinct(), "listeners")
+        theirs = owners.join(listeners, "owner_id", "left_semi")
+        others = changes.read("entries", theirs).join(entries, "playlist_id", "left_anti")
+        sessions = S.adding_sessions(others.unionByName(entries).where("added is not null").join(theirs, "playlist_id"))
+        changes.append(batch_id, {"responses": landed, "owned": owned, "entries": entries,
+                                  "sessions": listeners.join(sessions, "owner_id", "left").select("*", number)})
+
+    _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/sessions", handle)
+    return changes.read("sessions").where("session_start is not null").drop("batch")

@@ -36,6 +36,7 @@ from tunefold.plans import merge as M
 from tunefold.plans import refetch as RF
 from tunefold.plans import removal as RM
 from tunefold.plans import reports as R
+from tunefold.plans import sharing as SH
 from tunefold.plans import storage as ST
 from tunefold.session import fresh_dir, run_concurrently, shared_root, written
 from tunefold.sources import warehouse as W
@@ -143,6 +144,10 @@ def taste_matches(spark: SparkSession, root: str) -> DataFrame:
     return R.taste_matches(cat, R.busiest_owner(cat.playlists))
 
 
+def taste_groups(spark: SparkSession, root: str) -> DataFrame:
+    return R.taste_groups(_cat(spark, root))
+
+
 def recording_groups(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     return RC.recording_groups(cat.tracks, cat.track_artists)
@@ -485,6 +490,11 @@ def remove_listener(spark: SparkSession, root: str) -> DataFrame:
     return RM.removal_report(cat, M.store_catalogue(left, _archive(spark)))
 
 
+def shareable_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of the archive that does not tell who its listeners are; return its playlists."""
+    return SH.shareable_archive(_cat(spark, root), "share", fresh_dir(spark, "shareable")).playlists
+
+
 def genre_chart(spark: SparkSession, root: str) -> DataFrame:
     """How each genre moved in the chart after a new collection came in and the busiest listener left."""
     cat = _cat(spark, root)

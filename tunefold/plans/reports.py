@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions.numeric import md5_order_key, round_half_up_ratio
+from tunefold.operators.tastes import GROUPS
+from tunefold.operators.tastes import taste_groups as group_tastes
 from tunefold.session import materialize
 from tunefold.sources.tables import Catalogue
 
@@ -261,6 +263,11 @@ def taste_matches(cat: Catalogue, user_id: str) -> DataFrame:
         "owner_id", (F.col("product") / (F.col("size") * F.col("own_size"))).alias("similarity"), "shared_genres")
 
 
+def taste_groups(cat: Catalogue, k: int = GROUPS) -> DataFrame:
+    """All listeners in ``k`` groups of similar taste; see ``operators.tastes``."""
+    return group_tastes(_owner_genres(cat, False), k)
+
+
 def report_cards(cat: Catalogue) -> DataFrame:
     """Per owner id: the figures of ``owner_summary``, the top genre, and the top genre among others' that is missing."""
     first = F.col("rank") == 1

@@ -13,6 +13,7 @@ similar to a later line stays.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ EDITS = 2
 MIN_CHARS = 40
 _BLOCK = 512
 _ROWS, _BYTES = 256, 1 << 20
+# Segments are hashed for about so many characters at a time.
+_RUN = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -100,8 +103,15 @@ def segment_keys(lines: list[str], edits: int = EDITS) -> tuple[np.ndarray, np.n
     can only recur at a few starts: it moves by no more than the edits before
     it allow, nor by more than those after it can make up for.
     """
+    runs = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines))) // _RUN
+    cuts = [0, *np.flatnonzero(np.diff(runs)) + 1, len(lines)]
+    keys, own = zip(*(_keys_of_run(lines[start:end], edits) for start, end in pairwise(cuts)))
+    return np.concatenate(keys), own[0]
+
+
+def _keys_of_run(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    room = 1 << max(21, len(codes).bit_length())
+    room = 1 << max(17, len(codes).bit_length())
     sums = np.concatenate([[np.uint64(0)], np.cumsum((codes + np.uint64(1)) * _powers(_BASE, room)[: len(codes)])])
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     begins = np.cumsum(lengths) - lengths

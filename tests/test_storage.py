@@ -65,6 +65,26 @@ def test_partitioned_playlists_prune_to_one_owner(spark, sf001):
     assert files and all(f"owner_id={owner}" in f for f in files)
 
 
+def _playlists(spark, owners: str, n: int):
+    return spark.range(n).selectExpr("concat('p', id) AS id", "'Mix' AS name", "'' AS description", f"{owners} AS owner_id",
+                                     "true AS public", "0 AS followers", "1 AS total_tracks")
+
+
+def test_owner_folders_are_written_by_many_tasks(spark):
+    """However few the bytes; one owner's rows stay together, unless there are very many."""
+    def files(df):
+        db = f"t_{uuid.uuid4().hex[:8]}"
+        stored = ST.partitioned_playlists(spark, df, db, _fresh("wh-"))
+        assert stored.count() == df.count()
+        return stored.inputFiles()
+
+    many = files(_playlists(spark, "concat('u', id DIV 2)", 200))
+    tasks = {os.path.basename(f).split("-")[1] for f in many}
+    assert len(tasks) > 8 and len({os.path.dirname(f) for f in many}) == 100
+    assert len(many) <= 100 + len(tasks)
+    assert len(files(_playlists(spark, "'u'", 2000))) > 1
+
+
 def test_bucketed_join_needs_no_exchange(spark, sf001):
     cat = Catalogue(spark, sf001)
     db = f"t_{uuid.uuid4().hex[:8]}"

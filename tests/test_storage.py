@@ -85,6 +85,18 @@ def test_owner_folders_are_written_by_many_tasks(spark):
     assert len(files(_playlists(spark, "'u'", 2000))) > 1
 
 
+def test_general_reports_read_the_owner_folders_once(spark, sf001):
+    """The listener's own reports read that owner's folder, the others a copy in few files."""
+    cat = W.warehouse_catalogue(spark, W.reload_warehouse(spark, ST.archive_tables(Catalogue(spark, sf001)), _fresh("wh-")))
+    whole = W.with_whole_playlists(cat)
+    owner = R.busiest_owner(whole.playlists)
+    reports = R.fixed_reports(whole, owner, own=cat)
+    folders = {os.path.basename(os.path.dirname(f)) for f in reports.inputFiles() if "owner_id=" in f}
+    assert folders == {f"owner_id={owner}"}
+    assert not any("owner_id=" in f for f in R.top_playlists(whole).inputFiles())
+    assert sorted(map(str, reports.collect())) == sorted(map(str, R.fixed_reports(cat, owner).collect()))
+
+
 def test_bucketed_join_needs_no_exchange(spark, sf001):
     cat = Catalogue(spark, sf001)
     db = f"t_{uuid.uuid4().hex[:8]}"

@@ -120,3 +120,21 @@ def test_folders_of_equal_standing_are_merged(spark, tmp_path):
     assert [level for level, _ in Versions(spark, str(tmp_path)).read()["t"]] == [1, 0]
     assert {tuple(r) for r in changes.read("t").select("id", "n").collect()} == {("same", FAN), *((f"own{b}", b) for b in range(FAN + 1))}
     assert changes.read("t", spark.createDataFrame([("own3",)], "id string")).count() == 1 and changes.last_batch() == FAN
+
+
+def test_landed_rows_are_not_collected_for_a_broadcast(spark, tmp_path):
+    """Alike rows make tiny files, which would pass for a table small enough to broadcast."""
+    track = {name: F.lit(None).cast(kind).alias(name) for name, kind in spark.createDataFrame([], SJ.COPIES.schema).drop("batch").dtypes}
+    track |= {"id": F.col("id").cast("string").alias("id"), "kind": F.lit("album_tracks").alias("kind"), "parent_id": F.lit("a").alias("parent_id")}
+    spark.range(1000).select(*track.values()).write.parquet(f"{tmp_path}/now")
+    now = spark.read.parquet(f"{tmp_path}/now")
+    changed = SJ._changed_copies(now.where("id < 10"), now)
+    assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert changed.count() == 990
+
+    table = Table("id STRING, batch LONG", "id", newest("id"))
+    changes = Changes(spark, f"{tmp_path}/state", {"rows": table})
+    changes.append(0, {"rows": now.select("id", F.lit(0).cast("long").alias("batch"))})
+    held = changes.read("rows", now.where("id < 10").select("id"))
+    assert "Broadcast" not in held._jdf.queryExecution().executedPlan().toString()
+    assert held.count() == 10

@@ -5,6 +5,10 @@ Now and then the last few folders of equal standing are merged into one, so a
 row is rewritten once per power of ``FAN`` batches and not with every batch.
 Rows are dealt to parts by a hash of their key, and a batch reads the parts of
 its keys only. All tables of a job go on to the next batch in one step.
+
+A first batch can be everything that ever landed. Its files are far smaller than
+its rows in memory, so joins with them ask for a merge join: by the files' size
+Spark would collect the rows in the driver and broadcast them.
 """
 
 from __future__ import annotations
@@ -60,7 +64,7 @@ class Changes:
         rows = self._rows(name, [folder for _, folder in self._versions.read().get(name, [])])
         if keys is not None:
             parts = [row[0] for row in keys.select(self._part(table.key)).distinct().collect()]  # PARTS at most
-            keys = keys.select(F.col(table.key).alias("_key")).distinct()
+            keys = keys.select(F.col(table.key).alias("_key")).distinct().hint("merge")
             rows = rows.where(F.col("part").isin(parts)).join(keys, F.col(table.key).eqNullSafe(F.col("_key")), "left_semi")
         return table.current(rows.drop("part"))
 

@@ -118,7 +118,7 @@ def stream_rejections(spark: SparkSession, responses_path: str, out: str,
         landed, _, now = _landed(changes, batch)
         found = X.rejected_records(written(now, "current")).withColumn("unit", unit_of())
         units = landed.select("unit").distinct()  # one whose last rejection is gone keeps a row without a reason
-        changes.append(batch_id, {"responses": landed, "rejections": units.join(found, "unit", "left").select(
+        changes.append(batch_id, {"responses": landed, "rejections": units.join(found.hint("merge"), "unit", "left").select(
             "kind", "parent_id", "page_no", "pos", "reason", "unit", F.lit(batch_id).cast("long").alias("batch"))})
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/rejections", handle)
@@ -159,7 +159,7 @@ def _changed_copies(before: DataFrame, now: DataFrame) -> DataFrame:
     """The copies ``now`` of tracks whose copies at a parent are not the same as ``before``; a row without a place if there are none."""
     both = before.withColumn("side", F.lit(-1)).unionByName(now.withColumn("side", F.lit(1)))
     moved = both.groupBy(*before.columns).agg(F.sum("side").alias("side")).where("side != 0").select("id", "kind", "parent_id").distinct()
-    listed = now.select(_place(), F.struct(*before.columns).alias("copy"))
+    listed = now.select(_place(), F.struct(*before.columns).alias("copy")).hint("merge")
     known = [F.col(c) if c in ("id", "kind", "parent_id") else F.lit(None).cast(kind).alias(c) for c, kind in before.dtypes]
     both_sides = moved.select(_place(), F.struct(*known).alias("gone")).join(listed, "place", "left")
     return both_sides.select(F.coalesce("copy", "gone").alias("copy")).select("copy.*").distinct()
@@ -180,9 +180,9 @@ def stream_track_catalogue(spark: SparkSession, responses_path: str, out: str,
         number = F.lit(batch_id).cast("long").alias("batch")
         landed, before, now = _landed(changes, batch.where(F.col("kind").isin("playlist_tracks", "album_tracks")))
         changed = written(_changed_copies(_track_copies(before), _track_copies(written(now, "current"))).select("*", number), "copies")
-        others = changes.read("copies", changed).withColumn("place", _place()).join(changed.select(_place()), "place", "left_anti").drop("place")
+        others = changes.read("copies", changed).withColumn("place", _place()).join(changed.select(_place()).hint("merge"), "place", "left_anti").drop("place")
         merged = _merge_copies(others.unionByName(changed).where("page_no is not null").drop("batch"))
-        tracks = changed.select("id").distinct().join(merged, "id", "left").select(*merged.columns, number)
+        tracks = changed.select("id").distinct().join(merged.hint("merge"), "id", "left").select(*merged.columns, number)
         changes.append(batch_id, {"responses": landed, "copies": changed, "tracks": tracks})
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/tracks", handle)
@@ -227,20 +227,20 @@ def stream_adding_sessions(spark: SparkSession, responses_path: str, out: str,
         items = written(RS.all_items(written(now, "current")), "items")
 
         found = _owned(items)
-        gone = _owned(RS.all_items(before)).join(found, ["playlist_id", "unit"], "left_anti").withColumn("owner_id", F.lit(None).cast("string"))
+        gone = _owned(RS.all_items(before)).join(found.hint("merge"), ["playlist_id", "unit"], "left_anti").withColumn("owner_id", F.lit(None).cast("string"))
         owned = written(found.unionByName(gone).select("*", number), "owned")
         listed = landed.where("kind = 'playlist_tracks'").select(clean_text("parent_id").alias("playlist_id")).distinct()
-        entries = written(listed.join(S.playlist_entries(X.extract_playlist_tracks(items)), "playlist_id", "left").select("*", number), "entries")
+        entries = written(listed.join(S.playlist_entries(X.extract_playlist_tracks(items)).hint("merge"), "playlist_id", "left").select("*", number), "entries")
 
         held = changes.read("owned")
-        owners = written(_owners(held.join(owned, ["playlist_id", "unit"], "left_anti").unionByName(owned)), "owners")
+        owners = written(_owners(held.join(owned.hint("merge"), ["playlist_id", "unit"], "left_anti").unionByName(owned)), "owners")
         touched = owned.select("playlist_id").union(entries.select("playlist_id")).distinct()
-        listeners = written(_owners(held).union(owners).join(touched, "playlist_id", "left_semi").select("owner_id").distinct(), "listeners")
-        theirs = owners.join(listeners, "owner_id", "left_semi")
-        others = changes.read("entries", theirs).join(entries, "playlist_id", "left_anti")
-        sessions = S.adding_sessions(others.unionByName(entries).where("added is not null").join(theirs, "playlist_id"))
+        listeners = written(_owners(held).union(owners).join(touched.hint("merge"), "playlist_id", "left_semi").select("owner_id").distinct(), "listeners")
+        theirs = owners.join(listeners.hint("merge"), "owner_id", "left_semi")
+        others = changes.read("entries", theirs).join(entries.hint("merge"), "playlist_id", "left_anti")
+        sessions = S.adding_sessions(others.unionByName(entries).where("added is not null").join(theirs.hint("merge"), "playlist_id"))
         changes.append(batch_id, {"responses": landed, "owned": owned, "entries": entries,
-                                  "sessions": listeners.join(sessions, "owner_id", "left").select("*", number)})
+                                  "sessions": listeners.join(sessions.hint("merge"), "owner_id", "left").select("*", number)})
 
     _run(response_stream(spark, responses_path, files_per_batch), f"{out}/_checkpoints/sessions", handle)
     return changes.read("sessions").where("session_start is not null").drop("batch")

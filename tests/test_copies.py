@@ -6,6 +6,8 @@ import pytest
 
 from tests.oracle import assert_same
 from tunefold import jobs
+from tunefold.operators import copies
+from tunefold.operators.companions import similar_sets
 from tunefold.operators.copies import playlist_copies
 from tunefold.sql import statement
 
@@ -31,3 +33,12 @@ def test_copies_equal_brute_force(spark):
     entries = spark.createDataFrame([(p, t) for p, tracks in (lists | {"unknown": lists["p1"]}).items() for t in sorted(tracks)], "id string, track_id string")
     found = playlist_copies(playlists, entries.union(entries.limit(9))).collect()
     assert len(found) == len(expected) and {r["id"]: tuple(r)[1:] for r in found} == expected
+
+
+def test_playlists_are_compared_under_numbers(spark, monkeypatch):
+    """Ids are long text; what is joined again and again has numbers in their place."""
+    types = []
+    monkeypatch.setattr(copies, "similar_sets", lambda rows, *rest: types.append(dict(rows.dtypes)) or similar_sets(rows, *rest))
+    entries = spark.createDataFrame([(p, f"t{t}") for p in "ab" for t in range(5 + (p == "b"))], "id string, track_id string")
+    assert {r["id"]: r["closest_id"] for r in copies.playlist_copies(entries, entries).collect()} == {"a": "b", "b": "a"}
+    assert {name: types[0][name] for name in ("id", "set_id")} == {"id": "bigint", "set_id": "bigint"}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tunefold import jobs
 from tunefold.operators.recordings import recording_groups
 from tunefold.plans import chart, collection, merge, removal, reports
-from tunefold.session import fresh_dir
+from tunefold.session import fresh_dir, written
 from tunefold.sources.tables import SCHEMAS, Catalogue
 
 
@@ -103,6 +103,15 @@ def test_the_chart_changes_as_a_recount_does(spark, odd):
         assert all(ranks[g] is None for g in counts[0] if g not in counts[1])
 
 
+def test_the_chart_joins_playlist_entries_once(spark, odd, monkeypatch):
+    """The weights of tracks, artists and genres are each kept for the next step, and no step reads the entries' weights anew."""
+    kept = []
+    monkeypatch.setattr(chart, "written", lambda df, label: kept.append((label, df.columns)) or written(df, label))
+    cat = Catalogue(spark, odd)
+    assert chart.chart_change(cat, cat).count() == 0
+    assert [columns for label, columns in kept if label == "weights"] == [["id", "w"], ["track_id", "w"], ["artist_id", "w"], ["genre_id", "w"]]
+
+
 def test_chart_job_equals_a_recount_of_the_stored_archive(spark, odd):
     found = jobs.genre_chart(spark, odd)
     stored = merge.open_catalogue(spark, jobs._archive(spark))

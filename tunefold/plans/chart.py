@@ -28,6 +28,7 @@ def _carried(old: DataFrame, change: DataFrame, links: tuple[DataFrame, DataFram
     ``old`` must hold the old weights of the keys that changed links have.
     """
     before, after = links
+    old = written(old, "weights")  # or each later step would join all earlier ones again
     moved = written(_change(before, after), "changed-links")
     difference = change.join(after, key).select(to, "w").union(
         old.join(moved.withColumnRenamed("w", "sign"), key).select(to, (F.col("w") * F.col("sign")).alias("w")))
@@ -38,7 +39,7 @@ def _carried(old: DataFrame, change: DataFrame, links: tuple[DataFrame, DataFram
 def chart_change(before: Catalogue, after: Catalogue) -> DataFrame:
     """``genre_name`` and ``w``, by how much its count differs between two archives."""
     def links(name: str, *columns) -> tuple[DataFrame, DataFrame]:
-        return tuple(getattr(cat, name).select(*columns).distinct() for cat in (before, after))
+        return tuple(getattr(cat, name).select(*columns) for cat in (before, after))  # whole rows, of which a catalogue has each once
 
     lists = tuple(cat.playlists.groupBy("id").agg(F.count("*").alias("w")) for cat in (before, after))
     changed_lists = lists[0].select("id", (-F.col("w")).alias("w")).union(lists[1]).groupBy("id").agg(F.sum("w").alias("w")).where("w != 0")

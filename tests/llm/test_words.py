@@ -185,6 +185,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert all(row["score"] == 1000 * row["a"] * row["total"] // (row["l"] * row["r"]) for row in found)
 
 
+def test_windows_begin_only_where_three_words_are_often_together(spark):
+    docs = frame(spark, 5 * ["a b. b c. x y z"] + ["a b c"]).coalesce(1)
+    pairs = CL._counts(docs).where("n >= 5 and next != 0")
+    assert pairs.count() == 4
+    assert [r["n"] for r in CL.phrase_windows(docs, pairs, 5).collect()] == [5]
+
+
 def test_no_texts_no_collocations(spark):
     assert CL.collocations(frame(spark, ["", None, ". . ."])).count() == 0
     assert CL.collocations(frame(spark, ["x"]).where("false")).count() == 0

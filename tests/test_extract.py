@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import DROP, responses, track_item
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
+from tunefold.session import written
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,22 @@ def test_owned_playlist_ids(spark):
     got = [(r.playlist_id, r.total) for r in X.owned_playlist_ids(RS.all_items(RS.latest_responses(landed)), 0)
            .orderBy("pos").collect()]
     assert got == [("p1", 5), ("p3", 0), ("p4", 4)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_and_records_are_taken_apart_once(spark, landed):
+    """However many conditions and columns read from them."""
+    latest = RS.latest_responses(landed)
+    assert _plan(RS.failed_responses(latest)).lower().count("parsejson") == 1
+    items = written(RS.all_items(latest), "items", RS.ITEM_FOLDERS)
+    assert _plan(X.extract_playlist_tracks(items)).count("try_variant_get(item#") == 1
+
+
+def test_each_record_type_reads_its_own_items(spark, landed):
+    items = written(RS.all_items(RS.latest_responses(landed)), "items", RS.ITEM_FOLDERS)
+    plan = X.extract_albums(items)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan
+    assert items.columns == RS.all_items(RS.latest_responses(landed)).columns

@@ -32,7 +32,7 @@ from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
 from tunefold.plans import catalogue as K
 from tunefold.sources import archive as A
-from tunefold.session import run_concurrently
+from tunefold.session import read_copy, run_concurrently, write_copy
 from tunefold.sources.tables import SCHEMAS
 
 TABLE_NAMES = tuple(A.ARCHIVE_SCHEMAS)
@@ -102,13 +102,10 @@ class _Store:
     def new_attempt(self, path: str) -> str:
         return f"{path}/attempt-{uuid.uuid4().hex[:12]}"
 
-    def parquet(self, df: DataFrame, *parts: str) -> DataFrame:
+    def parquet(self, df: DataFrame, *parts: str, by: tuple[str, ...] = ()) -> DataFrame:
         p = self.path(*parts)
         attempt = self.completed(p)
-        if attempt is None:
-            attempt = self.new_attempt(p)
-            df.write.mode("errorifexists").parquet(attempt)
-        return self.spark.read.schema(df.schema).parquet(attempt)
+        return write_copy(df, self.new_attempt(p), by) if attempt is None else read_copy(df, attempt)
 
     def parquet_many(self, frames: dict[str, DataFrame], *parts: str) -> dict[str, DataFrame]:
         """Write independent frames as concurrent Spark jobs; each job still runs distributed.
@@ -136,7 +133,7 @@ def stage_catalogue(spark: SparkSession, responses: DataFrame, work: str, per_us
     """
     store = _Store(spark, work)
     latest = store.parquet(RS.latest_responses(responses), "stage", "latest")
-    items = store.parquet(RS.all_items(latest), "stage", "items")
+    items = store.parquet(RS.all_items(latest), "stage", "items", by=RS.ITEM_FOLDERS)
     rec = K.extract_records(items, min_size)
     frames = {**rec.frames(), "quarantine": X.rejected_records(latest, items)}
     saved = store.parquet_many(frames, "stage", "records")

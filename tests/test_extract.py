@@ -6,6 +6,7 @@ Every response here is made up for the test.
 import pytest
 
 from tests.helpers import DROP, responses, track_item
+from tunefold.functions.text import trim_control
 from tunefold.operators import extract as X
 from tunefold.operators import responses as RS
 from tunefold.session import written
@@ -151,3 +152,10 @@ def test_each_record_type_reads_its_own_items(spark, landed):
     plan = X.extract_albums(items)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(kind" in plan
     assert items.columns == RS.all_items(RS.latest_responses(landed)).columns
+
+
+def test_outer_control_characters_are_trimmed_without_a_pattern_search(spark):
+    texts = spark.createDataFrame([("\x00 a\x1f\n b \r\n\t",), (" x\x7f",), (" \n",), (None,)], "s string")
+    trimmed = texts.select(trim_control("s").alias("s"))
+    assert [r.s for r in trimmed.collect()] == ["a\x1f\n b", " x\x7f", "", None]
+    assert "regexp" not in _plan(trimmed)
